@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -20,6 +21,17 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _micros(v):
+    """Dates and timestamps as microseconds since the epoch (naive = UTC)."""
+    if isinstance(v, datetime.datetime):
+        ts = pd.Timestamp(v)
+        ts = ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
+        return int(ts.value // 1000)
+    if isinstance(v, datetime.date):
+        return int(pd.Timestamp(v).value // 1000)
+    return v
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -29,7 +41,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
         elif s.dtype == object:
-            out[c] = s.map(lambda v: v.isoformat() if hasattr(v, "isoformat") else v)
+            out[c] = s.map(_micros)
     return out
 
 
