@@ -89,3 +89,4 @@ FORECAST_SCORES_SQL = " UNION ALL ".join(
                       ("naive_seasonal", NAIVE_SEASONAL_SQL))
     for missing in ("skip", "zero")
 )
+
