@@ -1,0 +1,147 @@
+"""Per-series models as one grouped Spark job.
+
+Each series (a product, optionally cut at a backtest origin) becomes one
+pandas group of at most the length of the history.  The panel is first
+hash-partitioned on the series key into an explicit number of partitions:
+adaptive execution would otherwise merge the small shuffle into a few tasks
+even though each group costs a model search.  The grouped function fits
+every requested model and returns ``(product_id, origin, step, periodo,
+model, tn, spec, status)`` rows; a failed fit gives a NULL forecast with
+its status rather than an exception.
+"""
+
+from __future__ import annotations
+
+import os
+import zipfile
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from sellcast.models import arima, smoothing
+from sellcast.session import work_folder
+
+LOCAL_SCHEMA = ("product_id bigint, origin int, step int, periodo int, model string, tn double, "
+                "spec string, status string")
+
+LOCAL_MODELS = ("auto_arima_seasonal", "auto_arima_nonseasonal", "arima_cascade", "auto_ets", "theta")
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``sellcast`` package importable by the session's Python workers."""
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    folder = work_folder(spark, "pyfiles")
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, "sellcast.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(key)
+
+
+def _add_months(period: int, n: int) -> int:
+    i = (period // 100) * 12 + period % 100 - 1 + n
+    return (i // 12) * 100 + i % 12 + 1
+
+
+def _clamp(x: float) -> float:
+    return 0.0 if (x is None or not np.isfinite(x) or x < 0) else float(x)
+
+
+def _arima(y, seasonal: bool, h: int, m: int, min_obs: int):
+    """(forecasts, spec, status) of automatic ARIMA, clamped at zero."""
+    n = len(y)
+    if seasonal and n < min_obs:
+        return [None] * h, None, "too_short"
+    if n == 1:
+        return [_clamp(y[0])] * h, "ARIMA(0,0,0) with constant", "ok"
+    fit = arima.auto_arima(y, m=m, seasonal=seasonal)
+    if fit is None:
+        return [None] * h, None, "failed"
+    fc = arima.forecast(y, fit, h)
+    return [_clamp(v) for v in fc], fit.order.label(), "ok"
+
+
+def _fit_models(y: np.ndarray, models, h: int, m: int, min_obs: int):
+    out = []
+    for model in models:
+        try:
+            if model == "auto_arima_seasonal":
+                fc, spec, status = _arima(y, True, h, m, min_obs)
+                out.append((model, fc, spec, status))
+            elif model == "auto_arima_nonseasonal":
+                fc, spec, status = _arima(y, False, h, m, min_obs)
+                out.append((model, fc, spec, status))
+            elif model == "arima_cascade":
+                fc, spec, status = _arima(y, True, h, m, min_obs)
+                used = "auto_arima_seasonal"
+                if status != "ok":
+                    fc, spec, status = _arima(y, False, h, m, min_obs)
+                    used = "auto_arima_nonseasonal"
+                out.append((used, fc, spec, status))
+            elif model == "auto_ets":
+                fit = smoothing.auto_ets(y, m)
+                if fit is None:
+                    out.append((model, [float(y.mean())] * h, "mean", "fallback"))
+                else:
+                    out.append((model, list(smoothing.ets_forecast(fit, len(y), h, m)), fit.form.label(), "ok"))
+            elif model == "theta":
+                fit = smoothing.fit_theta(y, m)
+                spec = None if fit is None else f"theta={fit.theta:.3f},alpha={fit.alpha:.3f}"
+                out.append((model, list(smoothing.theta_forecast(fit, h, m)), spec, "ok"))
+            else:
+                raise ValueError(f"unknown model {model}")
+        except Exception as exc:  # a failed fit is reported per series
+            out.append((model, [None] * h, type(exc).__name__, "failed"))
+    return out
+
+
+def _group_fn(models, h: int, m: int, min_obs: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("periodo")
+        y = pdf["tn"].to_numpy(dtype=float)
+        pid = int(pdf["product_id"].iloc[0])
+        origin = int(pdf["origin"].iloc[0])
+        rows = []
+        for model, fc, spec, status in _fit_models(y, models, h, m, min_obs):
+            for s in range(1, h + 1):
+                v = fc[s - 1]
+                rows.append((pid, origin, s, _add_months(origin, s), model,
+                             None if v is None else float(v), spec, status))
+        return pd.DataFrame(rows, columns=["product_id", "origin", "step", "periodo", "model", "tn", "spec", "status"])
+    return run
+
+
+def series_models(panel: DataFrame, models=("auto_ets",), h: int = 2, m: int = 12, origins=None,
+                  min_obs: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Fit per-series models on a panel ``(product_id, periodo, tn)``.
+
+    Without ``origins`` each series is forecast after its last row (origin =
+    its last month).  With ``origins`` (backtest cutoffs) each series is cut
+    at every origin first, so no value after the origin reaches the fit."""
+    spark = panel.sparkSession
+    ship_package(spark)
+    min_obs = 2 * m if min_obs is None else min_obs
+    rows = panel.select("product_id", "periodo", "tn")
+    if origins is None:
+        rows = rows.withColumn("origin", F.max("periodo").over(Window.partitionBy("product_id")))
+    else:
+        rows = rows.select("*", F.explode(F.array(*[F.lit(int(o)) for o in origins])).alias("origin")) \
+            .where(F.col("periodo") <= F.col("origin"))
+    if partitions is None:
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                         spark.sparkContext.defaultParallelism * 2)
+    rows = rows.repartition(partitions, "product_id", "origin")
+    return rows.groupBy("product_id", "origin").applyInPandas(_group_fn(tuple(models), h, m, min_obs), LOCAL_SCHEMA)

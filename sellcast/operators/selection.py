@@ -166,3 +166,57 @@ def blend_forecasts(wide_forecasts: DataFrame, weights: dict[str, float]) -> Dat
             num = num + F.coalesce(F.col(m) * F.lit(w), F.lit(0.0))
             den = den + F.when(F.col(m).isNotNull(), F.lit(w)).otherwise(0.0)
     return wide_forecasts.select("product_id", F.when(den > 0, num / den).alias("tn"))
+
+
+BASELINE_MODELS = ("naive_last", "naive_mean", "naive_seasonal", "seasonal_naive", "random_walk_drift")
+
+
+def baseline_forecasts(panel: DataFrame, origins, h: int = 2, season: int = 12) -> DataFrame:
+    """Naive, seasonal-naive (no fallback) and drift forecasts at several
+    origins, in the per-series model shape ``(product_id, origin, step,
+    periodo, model, tn, spec, status)``; one grouped aggregate per
+    ``(product, origin)`` after expanding rows to the origins."""
+    origins = list(origins)
+    rows = panel.where(F.col("periodo") <= max(origins)).select(
+        "product_id", "periodo", "tn", F.explode(F.array(*[F.lit(int(o)) for o in origins])).alias("origin"))
+    p, c = F.col("periodo"), F.col("origin")
+    seen = p <= c
+    in_year = seen & (period_index(p) >= period_index(c) - 11)
+    aggs = [
+        F.count_if(seen).alias("_n"),
+        F.max(F.when(p == c, F.col("tn"))).alias("_last"),
+        F.avg(F.when(in_year, F.col("tn"))).alias("_mean"),
+        F.min_by("tn", F.when(seen, p)).alias("_y1"),
+        F.max_by("tn", F.when(seen, p)).alias("_yn"),
+    ]
+    for s in range(1, h + 1):
+        aggs.append(F.max(F.when(seen & (p == add_months(c, s - season)), F.col("tn"))).alias(f"_season_{s}"))
+    per = rows.groupBy("product_id", "origin").agg(*aggs).where(F.col("_n") > 0)
+    drift = F.when(F.col("_n") > 1, (F.col("_yn") - F.col("_y1")) / (F.col("_n") - 1)).otherwise(0.0)
+    entries = []
+    for s in range(1, h + 1):
+        raw = F.col("_yn") + s * drift
+        fc = {
+            "naive_last": F.col("_last"),
+            "naive_mean": F.col("_mean"),
+            "naive_seasonal": F.coalesce(F.col(f"_season_{s}"), F.col("_mean")),
+            "seasonal_naive": F.col(f"_season_{s}"),
+            "random_walk_drift": F.when(raw >= 0, raw).otherwise(0.0),
+        }
+        for m in BASELINE_MODELS:
+            entries.append(F.struct(F.lit(m).alias("model"), F.lit(s).alias("step"), fc[m].alias("tn")))
+    long = per.select("product_id", "origin", F.explode(F.array(*entries)).alias("_e"))
+    return long.select(
+        "product_id", F.col("origin").cast("int").alias("origin"), F.col("_e.step").cast("int").alias("step"),
+        add_months("origin", F.col("_e.step")).alias("periodo"), F.col("_e.model").alias("model"),
+        F.col("_e.tn").alias("tn"), F.lit(None).cast("string").alias("spec"),
+        F.when(F.col("_e.tn").isNull(), "no_forecast").otherwise("ok").alias("status"))
+
+
+def with_actuals(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
+    """Backtest rows: forecasts paired with the panel value of their month (0 without a row)."""
+    act = panel.select("product_id", "periodo", F.col("tn").alias("actual"))
+    out = forecasts.join(act, ["product_id", "periodo"], "left")
+    return out.select(
+        "model", F.col("origin").alias("cutoff"), "product_id", "step", "periodo",
+        F.col("tn").alias("forecast"), F.coalesce("actual", F.lit(0.0)).alias("actual"))
