@@ -20,6 +20,7 @@ from sellcast.functions.periods import (
     month_end_instant, months_between, period_index, period_to_date, period_to_timestamp,
 )
 from sellcast.operators.panel import product_categories
+from sellcast.session import materialize
 
 
 # ---------------------------------------------------------------- totals
@@ -70,8 +71,10 @@ def approx_order_size_quantiles(current: DataFrame, accuracy: int = 10000) -> Da
 def shares_by(current: DataFrame, key: str, lo: int = 201901, hi: int = 201912) -> DataFrame:
     """Each key's tonnes in ``[lo, hi]`` and its percentage of the total."""
     rows = current.where(F.col("periodo").between(lo, hi))
-    agg = rows.groupBy(key).agg(F.sum("tn").alias("tn"))
-    total = rows.select(F.sum("tn")).scalar()
+    # Per-key totals are read by the share, the grand total and, in ranking
+    # reports, several scans; materialise them once.
+    agg = materialize(rows.groupBy(key).agg(F.sum("tn").alias("tn")))
+    total = agg.select(F.sum("tn")).scalar()
     return agg.select(key, "tn", F.try_divide(F.col("tn") * 100.0, total).alias("share"))
 
 
@@ -86,6 +89,7 @@ def _line(x, y):
 def sales_trend(totals: DataFrame) -> DataFrame:
     """Least-squares line of monthly totals against days since 1970-01-01."""
     x = epoch_days("periodo")
+    totals = materialize(totals)
     fit = totals.select(*_line(x, F.col("tn")))
     slope, intercept, r2 = (fit.select(c).scalar() for c in ("slope", "intercept", "r2"))
     return totals.select("periodo", "tn", (intercept + slope * x).alias("fitted"),
@@ -151,8 +155,9 @@ def cannibalization(panel: DataFrame, products: DataFrame, span: int = 3, first:
     expanded to those ``2 * span`` months (keeping ``f > g``, i.e. ``P`` is
     older) and summed per ``(c, f)``.  The result has at most one row per
     category and month and is joined to the launches on ``(c, f)``."""
+    panel = materialize(panel)
     cats = product_categories(products)
-    spans = product_spans(panel).join(cats, "product_id", "left")
+    spans = materialize(product_spans(panel).join(cats, "product_id", "left"))
     launches = spans.where((F.col("first_periodo") > first) & F.col("cat3").isNotNull()).select(
         "product_id", "cat3", "first_periodo")
 
@@ -191,7 +196,7 @@ def discontinued_products(panel: DataFrame, products: DataFrame, idle_from: int
     Each discontinued product is expanded to the ``2 * band + 1`` months of
     its band and equi-joined with launches on ``(category, first month)``."""
     cats = product_categories(products)
-    spans = product_spans(panel).join(cats, "product_id", "left")
+    spans = materialize(product_spans(panel).join(cats, "product_id", "left"))
     gone = spans.where(F.col("last_periodo") < idle_from).select("product_id", "last_periodo", "cat3")
     launches = spans.where((F.col("first_periodo") > first) & F.col("cat3").isNotNull()).select(
         "cat3", F.col("product_id").alias("replacement_id"),
@@ -228,30 +233,41 @@ QUALITY_RULES = ["invalid_periodo", "null_tn", "negative_tn", "zero_tn", "null_r
 
 
 def quality_report(sell_in: DataFrame, products: DataFrame, late_days: int = 45) -> DataFrame:
-    """Rows breaking each data rule of the delivered sell-in."""
+    """Rows breaking each data rule of the delivered sell-in.
+
+    One shuffle of the fact table: rows are hash-partitioned on the merge
+    key, identical rows are counted within their partition, the distinct
+    versions of each key are counted in the same partition, and the rule
+    counts are sums weighted by the row counts.  Unknown products are found
+    after summing rows per product, with an anti join against the catalogue."""
     valid = is_valid_period("periodo")
     late = valid & (F.col("loaded_at") > month_end_instant("periodo") + F.expr(f"INTERVAL {late_days} DAYS"))
-    simple = sell_in.agg(
-        F.count("*").alias("_rows"),
-        F.count_if(~valid).alias("invalid_periodo"),
-        F.count_if(F.col("tn").isNull()).alias("null_tn"),
-        F.count_if(F.col("tn") < 0).alias("negative_tn"),
-        F.count_if(F.col("tn") == 0).alias("zero_tn"),
-        F.count_if(F.col("cust_request_qty").isNull() | F.col("cust_request_tn").isNull()).alias("null_request"),
-        F.count_if(late).alias("late_delivery"),
-    )
-    unknown = sell_in.join(products.select("product_id"), "product_id", "left_anti").select(F.count("*")).scalar()
-    distinct_rows = sell_in.groupBy(*sell_in.columns).agg(F.count("*").alias("_c"))
-    repeats = distinct_rows.select(F.sum(F.col("_c") - 1)).scalar()
-    restated = distinct_rows.groupBy("periodo", "customer_id", "product_id").agg(F.count("*").alias("_v")) \
-        .where(F.col("_v") >= 2).select(F.count("*")).scalar()
-    wide = simple.select(
-        "_rows", *[F.col(r).cast("bigint") for r in ["invalid_periodo", "null_tn", "negative_tn", "zero_tn", "null_request"]],
-        unknown.cast("bigint").alias("unknown_product"),
-        F.coalesce(repeats, F.lit(0)).cast("bigint").alias("exact_repeat"),
-        restated.cast("bigint").alias("restated_key"),
-        F.col("late_delivery").cast("bigint"),
+    flags = {
+        "invalid_periodo": ~valid,
+        "null_tn": F.col("tn").isNull(),
+        "negative_tn": F.col("tn") < 0,
+        "zero_tn": F.col("tn") == 0,
+        "null_request": F.col("cust_request_qty").isNull() | F.col("cust_request_tn").isNull(),
+        "late_delivery": late,
+    }
+    keys = ["periodo", "customer_id", "product_id"]
+    distinct = sell_in.repartition(*keys).groupBy(*sell_in.columns).agg(F.count("*").alias("_c"))
+    per_key = distinct.groupBy(*keys).agg(
+        F.sum("_c").alias("_rows"), F.count("*").alias("_versions"),
+        *[F.sum(F.when(cond, F.col("_c")).otherwise(0)).alias(name) for name, cond in flags.items()])
+    per_key = materialize(per_key)
+    totals = per_key.agg(
+        F.sum("_rows").alias("_rows"),
+        *[F.sum(name).alias(name) for name in flags],
+        F.sum(F.col("_rows") - F.col("_versions")).alias("exact_repeat"),
+        F.count_if(F.col("_versions") >= 2).alias("restated_key"),
     )
+    per_product = per_key.groupBy("product_id").agg(F.sum("_rows").alias("_rows"))
+    unknown = per_product.join(products.select("product_id"), "product_id", "left_anti") \
+        .select(F.sum("_rows")).scalar()
+    wide = totals.select(
+        "_rows", *[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(r) for r in QUALITY_RULES if r != "unknown_product"],
+        F.coalesce(unknown, F.lit(0)).cast("bigint").alias("unknown_product"))
     long = wide.unpivot("_rows", QUALITY_RULES, "rule", "n_rows")
     return long.select("rule", "n_rows", F.try_divide(F.col("n_rows").cast("double"), F.col("_rows")).alias("share"))
 

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from sellcast.functions.periods import add_months, period_index
 from sellcast.operators.naive import shift_period
+from sellcast.session import materialize
 
 NAIVE_MODELS = ("naive_last", "naive_mean", "naive_seasonal")
 
@@ -146,7 +147,7 @@ def ensemble_weights(backtest: DataFrame, models=NAIVE_MODELS, rounds: int = 100
 
     The final RMSE is recomputed directly over the complete cases."""
     models = list(models)
-    wide = complete_cases(backtest, models)
+    wide = materialize(complete_cases(backtest, models))
     e, n = error_gram(wide, models)
     counts, _ = greedy_selection(e, n, models, rounds)
     weights = {m: c / rounds for m, c in zip(models, counts)}

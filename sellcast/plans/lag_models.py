@@ -19,7 +19,7 @@ from sellcast.models import regression
 from sellcast.operators import explore, features, metrics, naive, selection
 from sellcast.operators.features import calendar_lag_features_sql, lag_features_sql, training_set_sql
 from sellcast.operators.panel import TARGET_PANEL_SQL, monthly_panel, target_panel
-from sellcast.session import work_folder
+from sellcast.session import materialize, work_folder
 from sellcast.sources import tables
 from sellcast.sources.sinks import write_forecast_csv
 
@@ -62,7 +62,7 @@ def ols_fit(spark: SparkSession, data_dir: str, cohort=None) -> DataFrame:
 
 def ols_predict(spark: SparkSession, data_dir: str, cohort=None) -> DataFrame:
     """Fitted value for every December 2019 row with twelve observed lags."""
-    lags = features.lag_features(_target_panel(spark, data_dir))
+    lags = features.lag_features(materialize(_target_panel(spark, data_dir)))
     train = features.training_rows(lags, _cohort(spark, data_dir, cohort), TRAIN_PERIOD)
     coefs = regression.coefficients(regression.ols_fit(train, FEATURES))
     scored = lags.where((F.col("periodo") == ORIGIN) & F.col("tn_11").isNotNull())
@@ -71,7 +71,7 @@ def ols_predict(spark: SparkSession, data_dir: str, cohort=None) -> DataFrame:
 
 def regression_forecast(spark: SparkSession, data_dir: str, cohort=None) -> DataFrame:
     """OLS prediction where twelve lags exist, else the 2019 mean, with source."""
-    panel = _target_panel(spark, data_dir)
+    panel = materialize(_target_panel(spark, data_dir))
     lags = features.lag_features(panel)
     train = features.training_rows(lags, _cohort(spark, data_dir, cohort), TRAIN_PERIOD)
     coefs = regression.coefficients(regression.ols_fit(train, FEATURES))
@@ -103,13 +103,13 @@ def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_weights(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
     """Greedy-selection ensemble weights of the backtested naive models."""
-    return selection.ensemble_weights(backtest_naive(spark, data_dir).cache(), selection.NAIVE_MODELS, rounds)
+    return selection.ensemble_weights(materialize(backtest_naive(spark, data_dir)), selection.NAIVE_MODELS, rounds)
 
 
 def ensemble_forecast(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
     """February 2020 blend of the three naive forecasts with the ensemble weights."""
-    panel = _target_panel(spark, data_dir).cache()
-    bt = selection.backtest_naive(panel, CUTOFFS)
+    panel = materialize(_target_panel(spark, data_dir))
+    bt = materialize(selection.backtest_naive(panel, CUTOFFS))
     w = {r["model"]: r["weight"] for r in selection.ensemble_weights(bt, selection.NAIVE_MODELS, rounds).collect()}
     wide = naive.naive_forecasts(panel, ORIGIN, 2).groupBy("product_id").agg(
         *[F.max(F.when(F.col("model") == m, F.col("tn"))).alias(m) for m in selection.NAIVE_MODELS])
@@ -118,7 +118,7 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, rounds: int = 100) ->
 
 def ideal_world_naive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive and drift forecasts of the known-answer series, scored at 202002."""
-    panel = tables.ideal_panel(spark, data_dir).distinct().cache()
+    panel = materialize(tables.ideal_panel(spark, data_dir).distinct())
     fc = naive.naive_forecasts(panel, ORIGIN, 2)
     drift = explore.random_walk_drift(panel, 2).where(F.col("step") == 2).select(
         F.lit("random_walk_drift").alias("model"), "product_id", "tn")

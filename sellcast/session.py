@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -77,3 +78,13 @@ def work_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, "sellcast", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return it.
+
+    Used for intermediate tables that several parts of one job read (per-key
+    totals, panels): they are computed once, survive executor loss, and the
+    plans that read them no longer repeat the fact-table scan and shuffle."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
