@@ -11,14 +11,14 @@ commutative and idempotent: merging deliveries in any order or batch split,
 or merging a delivery twice, gives the same table.  Incremental upserts and
 streaming rely on this.
 
-Plan: one hash shuffle on the three key columns, then two pipelined hash
-aggregates - first per ``(key, loaded_at)`` to settle ties on the instant,
+Plan: two hash aggregates, each with a map-side partial aggregate before
+its shuffle - first per ``(key, loaded_at)`` to settle ties on the instant,
 then per key with ``max_by(..., loaded_at)``, which is deterministic because
-``loaded_at`` is now unique within the key.  Downstream aggregates on a
-subset of the key (product and month) reuse nothing from this shuffle but
-get map-side partial aggregation, so the second shuffle carries only
-product-month partial sums.  Hashing on all three key columns spreads a hot
-customer or product over every partition.
+``loaded_at`` is now unique within the key.  The partial aggregates collapse
+copies inside each map task, so a group of identical rows holding a third of
+the table sends at most one row per task through the shuffle; hashing on
+all key columns spreads a hot customer or product over every partition.
+Analyses on product and month then shuffle only map-side partial sums.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def current_sell_in(
     """
     wanted = ALL_COLUMNS if columns is None else [c for c in ALL_COLUMNS if c in set(columns) | set(KEYS)]
     payload = [c for c in PAYLOAD if c in wanted]
-    rows = valid_rows(sell_in, lo, hi).repartition(*KEYS)
+    rows = valid_rows(sell_in, lo, hi)
 
     if payload:
         # Among rows with the same instant the larger tn wins; a full-row

@@ -235,11 +235,11 @@ QUALITY_RULES = ["invalid_periodo", "null_tn", "negative_tn", "zero_tn", "null_r
 def quality_report(sell_in: DataFrame, products: DataFrame, late_days: int = 45) -> DataFrame:
     """Rows breaking each data rule of the delivered sell-in.
 
-    One shuffle of the fact table: rows are hash-partitioned on the merge
-    key, identical rows are counted within their partition, the distinct
-    versions of each key are counted in the same partition, and the rule
-    counts are sums weighted by the row counts.  Unknown products are found
-    after summing rows per product, with an anti join against the catalogue."""
+    Identical rows are counted first (a map-side partial count collapses
+    copies before the shuffle, so a hot group of copies cannot skew a task),
+    then the distinct versions of each key are counted, and every rule count
+    is a sum weighted by the row counts.  Unknown products are found after
+    summing rows per product, with an anti join against the catalogue."""
     valid = is_valid_period("periodo")
     late = valid & (F.col("loaded_at") > month_end_instant("periodo") + F.expr(f"INTERVAL {late_days} DAYS"))
     flags = {
@@ -251,7 +251,7 @@ def quality_report(sell_in: DataFrame, products: DataFrame, late_days: int = 45)
         "late_delivery": late,
     }
     keys = ["periodo", "customer_id", "product_id"]
-    distinct = sell_in.repartition(*keys).groupBy(*sell_in.columns).agg(F.count("*").alias("_c"))
+    distinct = sell_in.groupBy(*sell_in.columns).agg(F.count("*").alias("_c"))
     per_key = distinct.groupBy(*keys).agg(
         F.sum("_c").alias("_rows"), F.count("*").alias("_versions"),
         *[F.sum(F.when(cond, F.col("_c")).otherwise(0)).alias(name) for name, cond in flags.items()])
