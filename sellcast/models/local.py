@@ -18,7 +18,6 @@ import zipfile
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sellcast.models import arima, smoothing
@@ -114,6 +113,9 @@ def _group_fn(models, h: int, m: int, min_obs: int):
         y = pdf["tn"].to_numpy(dtype=float)
         pid = int(pdf["product_id"].iloc[0])
         origin = int(pdf["origin"].iloc[0])
+        if origin < 0:
+            # Forecasting after the series' own last row.
+            origin = int(pdf["periodo"].iloc[-1])
         rows = []
         for model, fc, spec, status in _fit_models(y, models, h, m, min_obs):
             for s in range(1, h + 1):
@@ -136,7 +138,8 @@ def series_models(panel: DataFrame, models=("auto_ets",), h: int = 2, m: int = 1
     min_obs = 2 * m if min_obs is None else min_obs
     rows = panel.select("product_id", "periodo", "tn")
     if origins is None:
-        rows = rows.withColumn("origin", F.max("periodo").over(Window.partitionBy("product_id")))
+        # Each series is one group; its last month is found inside the group.
+        rows = rows.withColumn("origin", F.lit(-1))
     else:
         rows = rows.select("*", F.explode(F.array(*[F.lit(int(o)) for o in origins])).alias("origin")) \
             .where(F.col("periodo") <= F.col("origin"))
