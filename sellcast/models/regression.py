@@ -101,6 +101,20 @@ def normal_equations(df: DataFrame, features: list[str], label: str) -> tuple[np
     return xtx, xty, float(row["yy"] or 0.0), n
 
 
+def _solve(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray | None:
+    """Solve the normal equations, or ``None`` when the columns are linearly
+    dependent.  Columns are scaled to unit length first, so the rank test
+    and the solve do not suffer from the scale of the data."""
+    d = np.sqrt(np.diag(xtx))
+    if np.any(d <= 0):
+        return None
+    scaled = xtx / np.outer(d, d)
+    eig = np.linalg.eigvalsh(scaled)
+    if eig.min() <= 1e-12 * eig.max():
+        return None
+    return np.linalg.solve(scaled, xty / d) / d
+
+
 def ols_fit(train: DataFrame, features: list[str], label: str = "clase") -> DataFrame:
     """Fit ``label ~ 1 + features`` and return one row per term
     (``intercept`` first), with coefficient statistics and goodness of fit."""
@@ -109,9 +123,8 @@ def ols_fit(train: DataFrame, features: list[str], label: str = "clase") -> Data
     p = len(terms)
     xtx, xty, _, n = normal_equations(train, features, label)
     rows = [[t, None, None, None, None, n, None, None] for t in terms]
-    full_rank = n >= p and np.linalg.matrix_rank(xtx, tol=1e-10 * max(1.0, np.abs(xtx).max())) == p
-    if full_rank:
-        beta = np.linalg.solve(xtx, xty)
+    beta = _solve(xtx, xty) if n >= p else None
+    if beta is not None:
         pred = F.lit(float(beta[0]))
         for b, f in zip(beta[1:], features):
             pred = pred + F.lit(float(b)) * F.col(f)
@@ -122,7 +135,8 @@ def ols_fit(train: DataFrame, features: list[str], label: str = "clase") -> Data
         r2 = 1.0 - rss / tss if tss > 0 else None
         dof = n - p
         adj = 1.0 - (1.0 - r2) * (n - 1) / dof if (r2 is not None and dof > 0) else None
-        cov = np.linalg.inv(xtx) * (rss / dof) if dof > 0 else None
+        d = np.sqrt(np.diag(xtx))
+        cov = np.linalg.inv(xtx / np.outer(d, d)) / np.outer(d, d) * (rss / dof) if dof > 0 else None
         for i, t in enumerate(terms):
             coef = float(beta[i])
             se = tv = pv = None
