@@ -238,8 +238,9 @@ def quality_report(sell_in: DataFrame, products: DataFrame, late_days: int = 45)
     Identical rows are counted first (a map-side partial count collapses
     copies before the shuffle, so a hot group of copies cannot skew a task),
     then the distinct versions of each key are counted, and every rule count
-    is a sum weighted by the row counts.  Unknown products are found after
-    summing rows per product, with an anti join against the catalogue."""
+    is a sum weighted by the row counts, summed per product and then overall.
+    Unknown products come from an anti join of the per-product sums with the
+    catalogue."""
     valid = is_valid_period("periodo")
     late = valid & (F.col("loaded_at") > month_end_instant("periodo") + F.expr(f"INTERVAL {late_days} DAYS"))
     flags = {
@@ -255,14 +256,17 @@ def quality_report(sell_in: DataFrame, products: DataFrame, late_days: int = 45)
     per_key = distinct.groupBy(*keys).agg(
         F.sum("_c").alias("_rows"), F.count("*").alias("_versions"),
         *[F.sum(F.when(cond, F.col("_c")).otherwise(0)).alias(name) for name, cond in flags.items()])
-    per_key = materialize(per_key)
-    totals = per_key.agg(
+    # Rule counts summed per product (a table of the catalogue's size), so
+    # the totals and the unknown-product check need no second pass over keys.
+    per_product = materialize(per_key.groupBy("product_id").agg(
         F.sum("_rows").alias("_rows"),
         *[F.sum(name).alias(name) for name in flags],
         F.sum(F.col("_rows") - F.col("_versions")).alias("exact_repeat"),
         F.count_if(F.col("_versions") >= 2).alias("restated_key"),
-    )
-    per_product = per_key.groupBy("product_id").agg(F.sum("_rows").alias("_rows"))
+    ))
+    totals = per_product.agg(
+        F.sum("_rows").alias("_rows"),
+        *[F.sum(name).alias(name) for name in list(flags) + ["exact_repeat", "restated_key"]])
     unknown = per_product.join(products.select("product_id"), "product_id", "left_anti") \
         .select(F.sum("_rows")).scalar()
     wide = totals.select(
