@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from sellcast.functions.periods import (
-    FIRST_PERIOD, LAST_PERIOD, add_months, epoch_days, index_to_period, is_valid_period,
+    FIRST_PERIOD, add_months, epoch_days, index_to_period, is_valid_period,
     month_end_instant, months_between, period_index, period_to_date, period_to_timestamp,
 )
 from sellcast.operators.panel import product_categories

@@ -2,7 +2,6 @@
 
 import os
 import tempfile
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
