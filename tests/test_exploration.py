@@ -47,3 +47,16 @@ def test_matches_duckdb(spark, data_root, name, job, sql, folder):
     data_dir = f"{data_root}/{folder}"
     rel = 1e-7 if name in LOOSE else 1e-9
     assert_same(job(spark, data_dir), duck(data_dir), sql, rel=rel, abs_=1e-9)
+
+
+@pytest.mark.parametrize("job", [ex.customer_market_share, ex.product_market_share])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shares_sum_to_100(spark, data_root, job, folder):
+    total = job(spark, f"{data_root}/{folder}").agg({"share": "sum"}).first()[0]
+    assert total == pytest.approx(100.0, rel=1e-9)
+
+
+def test_lowest_row_has_full_share(spark, data_root):
+    rows = ex.customer_cumulative_share(spark, f"{data_root}/sf0.01").orderBy("rank").collect()
+    assert rows[-1].cum_share == pytest.approx(100.0, rel=1e-9)
+    assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
