@@ -98,3 +98,17 @@ def test_quantiles_are_monotone(spark, data_root):
     vals = q[cols].to_numpy()
     assert np.all(np.diff(vals, axis=1) >= -1e-9)
     assert sum(run.weight_map().values()) == pytest.approx(1.0)
+
+
+def test_ets_chooses_among_error_forms():
+    rng = np.random.default_rng(8)
+    level = 50 + np.cumsum(rng.normal(0, 1, 36))
+    y = np.abs(level * (1 + rng.normal(0, 0.05, 36))) + 1
+    forms = smoothing.ets_forms(y)
+    assert {f.error for f in forms} == {"A", "M"}
+    assert any(f.season == "M" for f in forms)
+    assert not any(f.error == "A" and f.season == "M" for f in forms)
+    fit = smoothing.auto_ets(y)
+    assert fit is not None and np.isfinite(smoothing.ets_forecast(fit, 36, 2)).all()
+    # Series with a zero or negative value only get additive errors.
+    assert {f.error for f in smoothing.ets_forms(np.r_[0.0, y[1:]])} == {"A"}
