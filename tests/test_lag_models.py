@@ -158,3 +158,19 @@ def test_lognormal_noise(spark, data_root):
     assert noisy.sort_index().equals(again.sort_index())
     zero = lm.lognormal_noise(spark, data_dir, sigma=0.0).toPandas().set_index(["product_id", "periodo"])
     assert zero.sort_index().equals(base.sort_index())
+
+
+def test_ols_large_scale_correlated_columns(spark):
+    # Made-up lags in the hundreds of thousands, strongly correlated: valid
+    # but poorly scaled data must still be fitted.
+    rng = np.random.default_rng(21)
+    base = rng.normal(2e5, 5e4, 400)
+    a = base + rng.normal(0, 50, 400)
+    b = base + rng.normal(0, 50, 400)
+    y = 3.0 + 0.4 * a + 0.5 * b + rng.normal(0, 10, 400)
+    df = spark.createDataFrame(pd.DataFrame({"a": a, "b": b, "clase": y}))
+    fit = regression.ols_fit(df, ["a", "b"]).toPandas().set_index("term")
+    X = np.column_stack([np.ones(400), a, b])
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    assert np.allclose(fit.loc[["intercept", "a", "b"], "coef"].to_numpy(), beta, rtol=1e-6, atol=1e-6)
+    assert fit["std_error"].notna().all()
