@@ -26,8 +26,8 @@ UNDETERMINED = "und"
 class WordModel:
     """Log frequencies per language of words (order 0) and n-grams (order n)."""
 
-    def __init__(self, languages: list[str], counts: dict[int, dict[str, np.ndarray]], cache: int = 500_000):
-        self.languages, self.cache_size = languages, cache
+    def __init__(self, languages: list[str], counts: dict[int, dict[str, np.ndarray]]):
+        self.languages = languages
         self.orders = sorted((n for n in counts if n), reverse=True)
         self.rows: dict[int, dict[str, int]] = {}
         self.logs: dict[int, np.ndarray] = {}
@@ -35,35 +35,34 @@ class WordModel:
             seen = np.array(list(table.values()), float).reshape(-1, len(languages)) + 0.1
             self.rows[order] = {term: i for i, term in enumerate(table)}
             self.logs[order] = np.log(seen / seen.sum(0))
-        self.cache: dict[str, np.ndarray] = {}
-
-    def word(self, word: str) -> np.ndarray:
-        known = self.rows.get(0, {}).get(word)
-        if known is not None:
-            return self.logs[0][known]
-        marked = f"<{word}>"
-        for n in self.orders:
-            rows = self.rows[n]
-            grams = [g for i in range(len(marked) - n + 1) if (g := rows.get(marked[i:i + n])) is not None]
-            if grams:
-                return self.logs[n][grams].mean(0)
-        return np.zeros(len(self.languages))
+
+    def log_odds(self, counts: Counter) -> np.ndarray:
+        """Sum over the words, an unseen one counting with the mean of its n-grams."""
+        rows = self.rows.get(0, {})
+        terms = {n: ([], []) for n in (0, *self.orders)}  # places in the table, and how much each counts
+        for word, times in counts.items():
+            known = rows.get(word)
+            if known is not None:
+                terms[0][0].append(known)
+                terms[0][1].append(times)
+                continue
+            marked = f"<{word}>"
+            for n in self.orders:
+                find = self.rows[n].get
+                grams = [g for i in range(len(marked) - n + 1) if (g := find(marked[i:i + n])) is not None]
+                if grams:
+                    terms[n][0].extend(grams)
+                    terms[n][1].extend([times / len(grams)] * len(grams))
+                    break
+        return sum((np.array(much) @ self.logs[n][at] for n, (at, much) in terms.items() if at),
+                   np.zeros(len(self.languages)))
 
     def predict(self, text: str) -> tuple[str, float]:
         """(language, probability); undetermined with 0 if there is no letter."""
         words = WORDS.findall(text.lower())
         if not self.languages or not any(map(str.isalpha, words)):
             return UNDETERMINED, 0.0
-        if len(self.cache) > self.cache_size:
-            self.cache.clear()
-        counts, cache = Counter(words), self.cache
-        scores = []
-        for w in counts:
-            s = cache.get(w)
-            if s is None:
-                s = cache[w] = self.word(w)
-            scores.append(s)
-        total = np.fromiter(counts.values(), float, len(counts)) @ np.array(scores)
+        total = self.log_odds(Counter(words))
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
@@ -80,7 +79,7 @@ def _count_words(batches):
 
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  sample_rows: int = 20_000, words: int = 60_000, grams: int = 20_000,
+                  sample_rows: int = 6_000, words: int = 60_000, grams: int = 20_000,
                   orders=(5, 4, 3, 2, 1)) -> WordModel:
     """Count words and n-grams of at most about ``sample_rows`` labelled texts,
     and keep the ``words`` and, for each order, the ``grams`` most frequent."""

@@ -42,34 +42,46 @@ NAMES = ("insults", "learned", "weight", "any_hit", "near_you", "capitals", "all
          "log_words")
 
 
-def text_features(text: str, learned: dict[str, float], near: int = 6) -> list[float]:
-    """The measures in the order of ``NAMES``; all zero for a text without words."""
+#: Lengths of word beginnings that are learned next to whole words (0), so
+#: that other endings of an insult count too.
+STEMS = (0, 4, 5, 6)
+
+Learned = dict[int, dict[str, float]]
+
+
+def _weight(word: str, learned: Learned) -> float:
+    return max(learned[n].get(word[:n or None], 0.0) for n in STEMS)
+
+
+def text_features(text: str, learned: Learned, near: int = 6) -> list[float]:
+    """The measures in the order of ``NAMES``; all zero for a text without
+    words.  ``learned``: weights of words and word beginnings, by length."""
     words = WORDS.findall(text.lower())
     n = len(words)
     if not n:
         return [0.0] * len(NAMES)
-    plain = learned_hits = weight = close = 0.0
-    if not (INSULTS.isdisjoint(words) and learned.keys().isdisjoint(words)):
-        last = -near - 1
-        hits = []
+    plain = known = weight = close = 0.0
+    if not INSULTS.isdisjoint(words) or any(not learned[k].keys().isdisjoint({w[:k or None] for w in words}) for k in STEMS):
+        last, hits = -near - 1, []
         for i, w in enumerate(words):
             if w in SECOND_PERSON:
                 close += sum(i - h <= near for h in hits[-near:])
                 last = i
-            if w in INSULTS or w in learned:
+            speaks = _weight(w, learned)
+            if speaks or w in INSULTS:
                 plain += w in INSULTS
-                learned_hits += w in learned
-                weight += learned.get(w, 0.0)
+                known += speaks > 0
+                weight += speaks
                 close += i - last <= near
                 hits.append(i)
     upper = sum(map(text.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
     marks = sum(map(text.count, "!?*#%&$"))
-    return [100 * plain / n, 100 * learned_hits / n, weight, plain + learned_hits, 100 * close / n, upper / len(text),
+    return [100 * plain / n, 100 * known / n, weight, plain + known, 100 * close / n, upper / len(text),
             float(text.isupper()), 100 * text.count("!") / n, 100 * marks / n, 100 * len(DISGUISED.findall(text)) / n,
             float(np.log(n))]
 
 
-def _features(docs: DataFrame, learned: dict[str, float]) -> DataFrame:
+def _features(docs: DataFrame, learned: Learned) -> DataFrame:
     def run(batches):
         for batch in batches:
             for b in text_slices(batch, 1):
@@ -80,38 +92,55 @@ def _features(docs: DataFrame, learned: dict[str, float]) -> DataFrame:
     return docs.select("_id", "_text").mapInArrow(run, T.StructType([id_type, *struct(x="doubles").fields]))
 
 
-def _distinct_words(batches):
-    """(word, family, toxic) once per text.  Near copies mostly share the word
-    with the smallest checksum, so counting families keeps them from counting apart."""
-    for b in batches:
-        rows = []
-        for text, toxic in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-            words = set(WORDS.findall((text or "").lower()))
-            family = min((zlib.crc32(w.encode()) for w in words), default=0)
-            rows += [(w, family, toxic) for w in words]
-        yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in
-                               enumerate((pa.string(), pa.int64(), pa.int64()))], ["word", "family", "toxic"])
-
+def _distinct_terms(wanted: frozenset | None = None):
+    """(size, term, family) once per text, for words and word beginnings.
+    Near copies mostly share the word with the smallest checksum, so counting
+    families keeps them from counting apart."""
 
-def learn_insults(labelled: DataFrame, least: float = 15.0, words: int = 5000) -> dict[str, float]:
-    """Words of toxic texts (_text, _label) and how strongly they speak for
-    one: the log-likelihood ratio of their counts in both kinds must reach
-    ``least``.  At most the ``words`` strongest are kept."""
+    def run(batches):
+        for b in batches:
+            rows = []
+            for text in b.column(0).to_pylist():
+                words = set(WORDS.findall((text or "").lower()))
+                family = min((zlib.crc32(w.encode()) for w in words), default=0)
+                terms = {(n, w[:n or None]) for n in STEMS for w in words if len(w) > n}
+                rows += [(*t, family) for t in (terms if wanted is None else terms & wanted)]
+            yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in
+                                   enumerate((pa.int64(), pa.string(), pa.int64()))], ["size", "term", "family"])
+    return run
+
+
+def learn_insults(labelled: DataFrame, least: float = 15.0, terms: int = 5000) -> Learned:
+    """Words and word beginnings that speak for a toxic text, from labelled
+    ones (_text, _label).  Most texts with such a term are toxic, and the
+    log-likelihood ratio of its counts in both kinds reaches ``least``.  At most
+    the ``terms`` strongest are kept, with their log odds as weights."""
+    learned: Learned = {n: {} for n in STEMS}
     totals = {r[0]: r[1] for r in labelled.groupBy("_label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
-        return {}
-    counts = (labelled.select("_text", F.col("_label").cast("long")).repartition(F.xxhash64("_text"))
-              .mapInArrow(_distinct_words, struct(word="string", family="long", toxic="long"))
-              .groupBy("word", "family").agg(F.max("toxic").alias("toxic"))
-              .groupBy("word").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")))
+        return learned
     share = toxic / (toxic + clean)
-    a, b = F.col("a"), F.col("b")
-    ratio = 2 * (a * F.log(F.greatest(a, F.lit(1e-9)) / ((a + b) * share)) +
-                 b * F.log(F.greatest(b, F.lit(1e-9)) / ((a + b) * (1 - share))))
-    found = counts.where(a / (a + b) > 2 * share).select("word", "a", "b", ratio.alias("ratio")) \
-        .where(F.col("ratio") >= least).orderBy(F.desc("ratio"), "word").limit(words).collect()
-    return {r["word"]: float(np.log((r["a"] + 0.5) / toxic / ((r["b"] + 0.5) / clean))) for r in found}
+
+    def families(label, wanted=None):
+        rows = labelled.where(F.col("_label") == label).select("_text")
+        return (rows.mapInArrow(_distinct_terms(wanted), struct(size="long", term="string", family="long"))
+                .distinct().groupBy("size", "term").count())
+
+    # A term that no clean text holds needs this many toxic ones to reach ``least``.
+    enough = least / (-2 * np.log(share))
+    a = {(r[0], r[1]): r[2] for r in families(1).where(F.col("count") >= enough)
+         .orderBy(F.desc("count"), "size", "term").limit(20 * terms).collect()}
+    b = {(r[0], r[1]): r[2] for r in families(0, frozenset(a)).collect()}
+    found = []
+    for term, n in a.items():
+        m = b.get(term, 0)
+        ratio = 2 * (n * np.log(n / ((n + m) * share)) + (m and m * np.log(m / ((n + m) * (1 - share)))))
+        if n > m and ratio >= least:
+            found.append((-ratio, term, float(np.log((n + 0.5) / toxic / ((m + 0.5) / clean)))))
+    for _, (size, term), weight in sorted(found)[:terms]:
+        learned[size][term] = weight
+    return learned
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
