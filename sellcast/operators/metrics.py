@@ -27,7 +27,7 @@ def error_summary(forecast: DataFrame, actuals: DataFrame, missing: str = "skip"
     s = _scored(forecast, actuals, missing)
     err = F.col("tn_real") - F.col("tn")
     return s.agg(
-        F.try_divide(F.sum(F.abs(err)), F.sum("tn_real")).alias("total_error_rate"),
+        F.try_divide(F.coalesce(F.sum(F.abs(err)), F.lit(0.0)), F.sum("tn_real")).alias("total_error_rate"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.count_if(F.col("_missing")).cast("bigint").alias("n_missing"),
     )
@@ -60,7 +60,7 @@ def model_scores(forecasts: DataFrame, actuals: DataFrame, models, missings=("sk
         err = F.col("tn_real") - tn
         part = joined.groupBy("model").agg(
             F.lit(missing).alias("missing"),
-            F.try_divide(F.sum(F.abs(err)), F.sum("tn_real")).alias("total_error_rate"),
+            F.try_divide(F.coalesce(F.sum(F.abs(err)), F.lit(0.0)), F.sum("tn_real")).alias("total_error_rate"),
             F.sqrt(F.avg(err * err)).alias("rmse"),
             F.count_if(F.col("_fc").isNull()).cast("bigint").alias("n_missing"),
         )
@@ -71,7 +71,7 @@ def model_scores(forecasts: DataFrame, actuals: DataFrame, models, missings=("sk
 def error_summary_sql(forecast_sql: str, actuals_sql: str = "SELECT * FROM actuals", missing: str = "skip") -> str:
     tn = "f.tn" if missing == "skip" else "coalesce(f.tn, 0.0)"
     return f"""
-SELECT CASE WHEN sum(a.tn_real) = 0 THEN NULL ELSE sum(abs(a.tn_real - {tn})) / sum(a.tn_real) END AS total_error_rate,
+SELECT CASE WHEN sum(a.tn_real) = 0 THEN NULL ELSE coalesce(sum(abs(a.tn_real - {tn})), 0) / sum(a.tn_real) END AS total_error_rate,
        sqrt(avg((a.tn_real - {tn}) * (a.tn_real - {tn}))) AS rmse,
        CAST(count(*) FILTER (WHERE f.tn IS NULL) AS BIGINT) AS n_missing
 FROM ({actuals_sql}) a LEFT JOIN ({forecast_sql}) f ON a.product_id = f.product_id

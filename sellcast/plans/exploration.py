@@ -18,6 +18,7 @@ from sellcast.operators.panel import (
     category_series, customer_series, join_targets_inner as _join_inner, monthly_panel,
     regularize_panel as _regularize, target_panel,
 )
+from sellcast.session import materialize
 from sellcast.sources import tables
 
 PARETO_TOP_K = 20
@@ -189,7 +190,7 @@ def customer_product_naive_mean(spark: SparkSession, data_dir: str) -> DataFrame
 
 def seasonal_naive_multistep(spark: SparkSession, data_dir: str, h: int = 2) -> DataFrame:
     """Per product and step after its last month, the value one season earlier."""
-    return explore.seasonal_naive_multistep(_panel(spark, data_dir), h)
+    return explore.seasonal_naive_multistep(materialize(_panel(spark, data_dir)), h)
 
 
 def random_walk_drift(spark: SparkSession, data_dir: str, h: int = 2) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from sellcast.operators.panel import monthly_panel, restrict_to_targets
 from sellcast.plans.forecasts import NAIVE_SEASONAL_SQL
 from sellcast.session import ensure_checkpoint_dir, work_folder
 from sellcast.sources import tables
-from sellcast.sources.keyed_table import read_current, upsert_current
+from sellcast.sources.keyed_table import read_current, read_if_exists, upsert_current
 from sellcast.sources.sinks import FORECAST_SCHEMA, write_sorted_table
 
 log = logging.getLogger(__name__)
@@ -57,7 +56,7 @@ def ingest_sell_in(spark: SparkSession, data_dir: str, out: str | None = None) -
 def current_sell_in(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Upsert the whole delivery into a persistent current table and return it."""
     path = out or os.path.join(work_folder(spark, "current_sell_in"), "current")
-    upsert_current(spark, path, tables.sell_in(spark, data_dir), uuid.uuid4().hex[:12])
+    upsert_current(spark, path, tables.sell_in(spark, data_dir))
     return read_current(spark, path)
 
 
@@ -67,12 +66,7 @@ SAVED_SCHEMA = T.StructType(list(FORECAST_SCHEMA.fields) + [T.StructField("gener
 
 
 def _generations(spark: SparkSession, folder: str) -> DataFrame | None:
-    try:
-        gens = spark.read.schema(SAVED_SCHEMA).parquet(folder)
-        gens.limit(0).collect()
-        return gens
-    except Exception:
-        return None
+    return read_if_exists(spark, folder, SAVED_SCHEMA)
 
 
 def _saved(spark: SparkSession, folder: str):

@@ -10,6 +10,7 @@ back to their 2019 mean.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,9 +72,13 @@ def ols_predict(spark: SparkSession, data_dir: str, cohort=None) -> DataFrame:
 
 def regression_forecast(spark: SparkSession, data_dir: str, cohort=None) -> DataFrame:
     """OLS prediction where twelve lags exist, else the 2019 mean, with source."""
-    panel = materialize(_target_panel(spark, data_dir))
+    return forecast_by_regression(materialize(_target_panel(spark, data_dir)), _cohort(spark, data_dir, cohort))
+
+
+def forecast_by_regression(panel: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The regression forecast of a target panel, trained on the products of ``cohort``."""
     lags = features.lag_features(panel)
-    train = features.training_rows(lags, _cohort(spark, data_dir, cohort), TRAIN_PERIOD)
+    train = features.training_rows(lags, cohort, TRAIN_PERIOD)
     coefs = regression.coefficients(regression.ols_fit(train, FEATURES))
     scored = lags.where((F.col("periodo") == ORIGIN) & F.col("tn_11").isNotNull())
     pred = regression.ols_predict(scored, coefs, FEATURES).withColumnRenamed("tn", "_ols")
@@ -132,6 +137,21 @@ def lognormal_noise(spark: SparkSession, data_dir: str, sigma: float = 0.3, seed
     return _noise(monthly_panel(tables.sell_in(spark, data_dir)), sigma, seed)
 
 
+def noise_robustness(spark: SparkSession, data_dir: str, sigmas=(0.0, 0.2, 0.25, 0.3), seed: int = 102191) -> DataFrame:
+    """Scores of the naive and regression forecasts made from panels with
+    lognormal noise of several strengths."""
+    panel, cohort = materialize(_target_panel(spark, data_dir)), _cohort(spark, data_dir)
+    actuals, out = tables.actuals(spark, data_dir), None
+    for sigma in sigmas:
+        noised = materialize(_noise(panel, sigma, seed))
+        models = {"naive_last": naive.naive_last(noised), "naive_mean": naive.naive_mean(noised),
+                  "naive_seasonal": naive.naive_seasonal(noised), "regression": forecast_by_regression(noised, cohort)}
+        long = reduce(DataFrame.unionByName, [fc.select(F.lit(m).alias("model"), "product_id", "tn") for m, fc in models.items()])
+        part = metrics.model_scores(long, actuals, models).select(F.lit(float(sigma)).alias("sigma"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 def _idx(c):

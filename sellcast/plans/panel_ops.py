@@ -15,6 +15,7 @@ from sellcast.operators.current import CURRENT_SELL_IN_SQL, CURRENT_TONNES_SQL,
 from sellcast.operators.features import lag_features_sql
 from sellcast.operators.panel import MONTHLY_PANEL_SQL, TARGET_PANEL_SQL, distinct_ids, monthly_panel, target_panel
 from sellcast.plans.forecasts import NAIVE_SEASONAL_SQL
+from sellcast.session import materialize
 from sellcast.sources import tables
 
 ORIGIN = 201912
@@ -74,17 +75,17 @@ def overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_series(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Monthly tonnes of the ``k`` largest 2019 customers, one job for all of
     them.  The top-k table has ``k`` rows, so it is broadcast to the semi join."""
-    cur = current_tonnes(tables.sell_in(spark, data_dir))
-    top = (cur.where(F.col("periodo").between(201901, 201912)).groupBy("customer_id").agg(F.sum("tn").alias("t"))
+    months = materialize(current_tonnes(tables.sell_in(spark, data_dir)).groupBy("customer_id", "periodo")
+                         .agg(F.sum("tn").alias("tn")))
+    top = (months.where(F.col("periodo").between(201901, 201912)).groupBy("customer_id").agg(F.sum("tn").alias("t"))
            .orderBy(F.desc("t"), F.asc("customer_id")).limit(k).select("customer_id"))
-    rows = cur.join(F.broadcast(top), "customer_id", "left_semi")
-    return rows.groupBy("customer_id", "periodo").agg(F.sum("tn").alias("tn"))
+    return months.join(F.broadcast(top), "customer_id", "left_semi")
 
 
 def product_series(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Monthly tonnes of the ``k`` largest 2019 products, one job for all.
     The top-k table has ``k`` rows, so it is broadcast to the semi join."""
-    panel = monthly_panel(tables.sell_in(spark, data_dir))
+    panel = materialize(monthly_panel(tables.sell_in(spark, data_dir)))
     top = (panel.where(F.col("periodo").between(201901, 201912)).groupBy("product_id").agg(F.sum("tn").alias("t"))
            .orderBy(F.desc("t"), F.asc("product_id")).limit(k).select("product_id"))
     return panel.join(F.broadcast(top), "product_id", "left_semi")

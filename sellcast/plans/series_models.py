@@ -1,97 +1,24 @@
-"""Per-series forecasting jobs: automatic ARIMA (seasonal, non-seasonal and
-the cascade), exponential smoothing and Theta, over the target panel.
-
-Series are positional (gaps ignored); forecasts run ``h`` steps after each
-series' last row.  ARIMA forecasts are clamped at zero; a seasonal fit needs
-at least two seasons of history (24 rows) and otherwise reports
-``too_short``.  Every distinct target appears in the cascade, with status
-``no_sales`` when it has no panel rows.
-"""
+"""Forecasts of each target series by exponential smoothing and by Theta."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sellcast.models.local import series_models
-from sellcast.operators import metrics
-from sellcast.operators.panel import distinct_ids, monthly_panel, restrict_to_targets
-from sellcast.plans.ingest import resume_forecast
-from sellcast.session import ensure_checkpoint_dir, work_folder
+from sellcast.models.smoothing import smoothing_forecasts
+from sellcast.operators.panel import monthly_panel, restrict_to_targets
 from sellcast.sources import tables
-from sellcast.sources.sinks import write_forecast_csv
-
-H = 2
-
-
-def _panel(spark, data_dir):
-    targets = tables.targets(spark, data_dir)
-    return restrict_to_targets(monthly_panel(tables.sell_in(spark, data_dir)), targets)
-
-
-def _step(fc: DataFrame, step: int = H) -> DataFrame:
-    return fc.where(F.col("step") == step).select("product_id", "periodo", "tn", "model", "spec", "status")
-
-
-def auto_arima_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal auto-ARIMA (m = 12) per target; step 2, clamped, NULL on failure."""
-    return _step(series_models(_panel(spark, data_dir), ["auto_arima_seasonal"], H))
-
-
-def auto_arima_nonseasonal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-seasonal auto-ARIMA per target; step 2, clamped."""
-    return _step(series_models(_panel(spark, data_dir), ["auto_arima_nonseasonal"], H))
-
-
-def cascade(panel: DataFrame, targets: DataFrame) -> DataFrame:
-    """Seasonal ARIMA, then non-seasonal where it failed, for every distinct target."""
-    fc = _step(series_models(panel, ["arima_cascade"], H))
-    out = distinct_ids(targets).join(fc, "product_id", "left")
-    return out.select("product_id", "tn", F.coalesce("model", F.lit("none")).alias("model"), "spec",
-                      F.coalesce("status", F.lit("no_sales")).alias("status"))
-
-
-def arima_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cascade forecast per distinct target, recording the model used."""
-    return cascade(_panel(spark, data_dir), tables.targets(spark, data_dir))
-
-
-def arima_submission(spark: SparkSession, data_dir: str, folder: str | None = None, fresh: bool = False,
-                     out: str | None = None) -> DataFrame:
-    """Restartable cascade run (results saved per batch in ``folder``), written
-    as the CSV ``product_id,tn``."""
-    base = work_folder(spark, "arima_submission")
-    folder = folder or os.path.join(base, "forecast")
-    ensure_checkpoint_dir(spark)
-    targets = tables.targets(spark, data_dir)
-    panel = _panel(spark, data_dir).checkpoint(eager=True)
-
-    def forecaster(pending: DataFrame) -> DataFrame:
-        return cascade(restrict_to_targets(panel, pending), pending).select("product_id", "tn")
-
-    fc = resume_forecast(spark, targets, forecaster, folder, fresh).cache()
-    write_forecast_csv(fc, out or os.path.join(base, "submission.csv"))
-    return fc
 
 
-def ideal_world_arima_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal auto-ARIMA on the known-answer series, scored at February 2020
-    (step 2 after December 2019) with missing forecasts skipped."""
-    panel = tables.ideal_panel(spark, data_dir).distinct()
-    fc = _step(series_models(panel, ["auto_arima_seasonal"], H)).select("model", "product_id", "tn")
-    scores = metrics.model_scores(fc, tables.ideal_actuals(spark, data_dir), ["auto_arima_seasonal"], ("skip", "zero"))
-    return scores
+def _forecast(spark, data_dir, model) -> DataFrame:
+    panel = restrict_to_targets(monthly_panel(tables.sell_in(spark, data_dir)), tables.targets(spark, data_dir))
+    return smoothing_forecasts(panel, [model]).select("product_id", "step", "periodo", "tn", "spec", "status")
 
 
 def auto_ets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ETS chosen by AICc per target, every step to the horizon."""
-    fc = series_models(_panel(spark, data_dir), ["auto_ets"], H)
-    return fc.select("product_id", "step", "periodo", "tn", "spec", "status")
+    """Exponential smoothing, its form chosen by corrected AIC, for each step after December 2019."""
+    return _forecast(spark, data_dir, "auto_ets")
 
 
 def theta_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dynamic optimised Theta per target, every step to the horizon."""
-    fc = series_models(_panel(spark, data_dir), ["theta"], H)
-    return fc.select("product_id", "step", "periodo", "tn", "spec", "status")
+    """Dynamic optimised Theta for each step after December 2019."""
+    return _forecast(spark, data_dir, "theta")

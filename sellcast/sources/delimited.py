@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sellcast.session import work_folder
+
 #: Separators tried when the delimiter of a file is not known.
 CANDIDATE_SEPARATORS = ["\t", ",", ";", "|"]
 
@@ -27,7 +29,9 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
     Returns ``(rows, malformed)``: the well-formed rows with the schema's
     columns, and the raw text of lines with a wrong field count or an
-    unparsable value."""
+    unparsable value.  Spark parses only the columns that a query asks for, and
+    would miss bad values in the others, so the lines are parsed whole once and
+    kept as Parquet in the session's shared folder."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     raw = (spark.read.schema(with_corrupt)
            .option("sep", sep).option("header", header)
@@ -35,19 +39,17 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
            .option("timestampFormat", TIMESTAMP_FORMAT)
            .option("enforceSchema", False)
            .csv(path))
-    # Spark refuses queries that only read the corrupt-record column from a
-    # raw file scan; reading it next to the data columns is allowed.
+    parsed = f"{work_folder(spark, 'delimited')}/parsed"
+    raw.write.parquet(parsed)
+    raw = spark.read.schema(with_corrupt).parquet(parsed)
     rows = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     malformed = raw.where(F.col(CORRUPT).isNotNull()).select(CORRUPT, *[f.name for f in schema.fields])
     return rows, malformed
 
 
 def malformed_count(malformed: DataFrame) -> int:
-    """Number of malformed lines.  The count also reads a data column, since
-    Spark refuses a raw-file query that reads the corrupt-record column only."""
-    data = [c for c in malformed.columns if c != CORRUPT][0]
-    keep = F.coalesce(F.col(data).cast("long") * 0, F.lit(0))
-    return int(malformed.agg(F.sum(F.when(F.col(CORRUPT).isNotNull(), 1).otherwise(0) + keep)).first()[0] or 0)
+    """Number of malformed lines."""
+    return malformed.count()
 
 
 def detect_separator(spark: SparkSession, path: str, candidates=CANDIDATE_SEPARATORS) -> str:

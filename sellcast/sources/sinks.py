@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FORECAST_SCHEMA = T.StructType([
@@ -21,8 +22,9 @@ FORECAST_SCHEMA = T.StructType([
 def write_sorted_table(df: DataFrame, path: str, sort_cols, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet sorted by ``sort_cols`` and return the table read back."""
     sort_cols = list(sort_cols)
-    (df.repartitionByRange(*sort_cols)
-       .sortWithinPartitions(*sort_cols)
+    (df.withColumn("_row", F.monotonically_increasing_id())  # splits rows with equal keys
+       .repartitionByRange(*sort_cols, "_row")
+       .sortWithinPartitions(*sort_cols).drop("_row")
        .write.mode(mode).parquet(path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -3,17 +3,15 @@
 The feed is a folder of Parquet files, each holding rows delivered together
 (new files arrive over time).  Three jobs read it with ``readStream``:
 
-* :func:`stream_current_sell_in` upserts every micro-batch into the
-  month-partitioned current table (:mod:`sellcast.sources.keyed_table`).
-* :func:`stream_period_totals` does the same and then recomputes the monthly
-  totals of the months the batch touched, from the current table, into a
-  month-partitioned totals table.
+* :func:`stream_current_sell_in` upserts every micro-batch into the current
+  table (:mod:`sellcast.sources.keyed_table`).
+* :func:`stream_period_totals` does the same and then appends the new totals of
+  the months that the batch touched.
 * :func:`stream_late_deliveries` routes rows delivered more than 45 days
   after their month ended to a late-rows table with the file sink.
 
 All three keep their progress in a checkpoint folder.  The upsert is
-idempotent, so a micro-batch replayed after a failure (same batch id)
-rewrites the same partitions with the same rows; the file sink of the late
+idempotent, so a micro-batch replayed after a failure changes nothing; the file sink of the late
 rows is exactly-once by itself.  A restart from the checkpoint therefore
 gives the same final tables as one uninterrupted run.
 """
@@ -27,11 +25,13 @@ from pyspark.sql import functions as F
 
 from sellcast.functions.periods import is_valid_period, month_end_instant
 from sellcast.operators.current import ALL_COLUMNS
-from sellcast.sources.keyed_table import read_current, upsert_current
+from sellcast.sources.keyed_table import read_current, read_if_exists, upsert_current
 from sellcast.sources.tables import SELL_IN_SCHEMA
 
 LATE_DAYS = 45
 
+TOTALS_SCHEMA = "batch long, periodo int, tn double, n_rows long, last_loaded_at timestamp"
+
 
 def read_feed(spark: SparkSession, feed: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SELL_IN_SCHEMA)
@@ -51,7 +51,7 @@ def stream_current_sell_in(spark: SparkSession, feed: str, table: str, checkpoin
                            files_per_batch: int | None = None, timeout: float | None = None) -> DataFrame:
     """Process all available deliveries into the current table and return it."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_current(batch.sparkSession, table, batch, str(batch_id))
+        upsert_current(batch.sparkSession, table, batch)
 
     q = (read_feed(spark, feed, files_per_batch).writeStream.foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -68,23 +68,27 @@ def totals_of(current: DataFrame) -> DataFrame:
 
 def stream_period_totals(spark: SparkSession, feed: str, table: str, totals: str, checkpoint: str,
                          files_per_batch: int | None = None, timeout: float | None = None) -> DataFrame:
-    """Keep monthly totals up to date from the feed; restated rows replace
-    their earlier version because totals are recomputed from the current table."""
+    """Keep monthly totals up to date from the feed.
+
+    Each batch appends the totals of its months, taken from the current table,
+    and the latest batch of a month counts.  A month whose rows have all lost
+    their tonnes gets a total without rows, which hides it."""
     def update(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        months = [r[0] for r in batch.where(is_valid_period("periodo")).select("periodo").distinct().collect()]
-        if not months:
-            return
-        upsert_current(s, table, batch, str(batch_id))
-        fresh = totals_of(read_current(s, table).where(F.col("periodo").isin(months)))
-        (fresh.repartition("periodo").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("periodo").parquet(totals))
+        touched = batch.where(is_valid_period("periodo")).select("periodo").distinct()
+        months = [r[0] for r in touched.collect()]  # at most the months of the history
+        upsert_current(s, table, batch)
+        fresh = touched.join(totals_of(read_current(s, table, months)), "periodo", "left")
+        (fresh.select(F.lit(batch_id).cast("long").alias("batch"), "periodo", "tn", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+                      "last_loaded_at").write.mode("append").parquet(totals))
 
     q = (read_feed(spark, feed, files_per_batch).writeStream.foreachBatch(update)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q, timeout)
-    return spark.read.parquet(totals).select(
-        F.col("periodo").cast("int"), "tn", "n_rows", "last_loaded_at")
+    rows = read_if_exists(spark, totals, TOTALS_SCHEMA)
+    rows = spark.createDataFrame([], TOTALS_SCHEMA) if rows is None else rows
+    newest = rows.groupBy("periodo").agg(F.max_by(F.struct("tn", "n_rows", "last_loaded_at"), "batch").alias("t"))
+    return newest.where("t.n_rows > 0").select("periodo", "t.*")
 
 
 def late_rows(rows: DataFrame, days: int = LATE_DAYS) -> DataFrame:

@@ -46,11 +46,11 @@ def test_upserts_commute_and_are_idempotent(spark, data_root):
     raw = tables.sell_in(spark, f"{data_root}/odd")
     a, b = raw.randomSplit([0.5, 0.5], seed=7)
     path1, path2 = _fresh("t1"), _fresh("t2")
-    upsert_current(spark, path1, a, "1")
-    upsert_current(spark, path1, b, "2")
-    upsert_current(spark, path1, b, "3")
-    upsert_current(spark, path2, b, "1")
-    upsert_current(spark, path2, a, "2")
+    upsert_current(spark, path1, a)
+    upsert_current(spark, path1, b)
+    upsert_current(spark, path1, b)
+    upsert_current(spark, path2, b)
+    upsert_current(spark, path2, a)
     t1, t2 = read_current(spark, path1), read_current(spark, path2)
     want = current_sell_in(raw)
     assert t1.exceptAll(want).count() == 0 and want.exceptAll(t1).count() == 0

@@ -1,76 +1,67 @@
-"""Per-series and global models: closed forms, parameter recovery, statuses,
-leakage and quantile order."""
+"""Smoothing, Theta and tree models: known answers, units, gaps, leakage and quantiles."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sellcast.models import arima, smoothing
-from sellcast.models.local import series_models
-from sellcast.operators import selection
-from sellcast.plans import multi_model, series_models as sm
+from sellcast.models.smoothing import smoothing_forecasts
+from sellcast.models.tabular import tabular_forecasts
+from sellcast.operators import metrics, selection
+from sellcast.plans import multi_model
+from sellcast.sources import tables
 
-T = np.arange(36, dtype=float)
-KNOWN = {
-    "constant": (np.full(36, 7.0), 7.0),
-    "line": (10 + 2 * T, 84.0),
-    "seasonal": (100 + 10 * (T % 12), 110.0),
-}
+PANEL = "product_id bigint, periodo int, tn double"
 
 
-@pytest.mark.parametrize("name", sorted(KNOWN))
-def test_arima_closed_forms(name):
-    y, want = KNOWN[name]
-    fit = arima.auto_arima(y, m=12, seasonal=True)
-    assert arima.forecast(y, fit, 2)[1] == pytest.approx(want, abs=1e-6)
+def panel_of(spark, series):
+    """One product per series, from January 2017; None is a missing month."""
+    return spark.createDataFrame([(k, (2017 + i // 12) * 100 + i % 12 + 1, float(v)) for k, values in series.items()
+                                  for i, v in enumerate(values) if v is not None], PANEL)
 
 
-def test_falling_line_clamped():
-    y = 70 - 2 * T
-    fit = arima.auto_arima(y, m=12, seasonal=True)
-    raw = arima.forecast(y, fit, 2)[1]
-    assert raw == pytest.approx(-4.0, abs=1e-6)
+LINE = [10 + 2 * t for t in range(36)]
+YEARLY = [100 + 10 * (t % 12) for t in range(36)]
+WAVE = [50 + 20 * np.sin(0.9 * t) + t for t in range(36)]
 
 
-def test_ar1_recovery():
-    rng = np.random.default_rng(102191)
-    x = np.zeros(500)
-    for i in range(1, 500):
-        x[i] = 0.6 * x[i - 1] + rng.normal()
-    fit = arima.fit_order(x, arima.Order(1, 0, 0))
-    assert fit.params[0] == pytest.approx(0.6, abs=0.08)
+@pytest.fixture(scope="module")
+def smoothed(spark):
+    gaps = [None if t in (14, 20, 21) else v for t, v in enumerate(YEARLY)]
+    series = {1: [7] * 36, 2: LINE, 3: YEARLY, 4: gaps, 5: WAVE, 6: [1000 * v for v in WAVE], 7: [0] * 36, 8: [5]}
+    rows = smoothing_forecasts(panel_of(spark, series)).where("step = 2").collect()
+    return {(r.model, r.product_id): r for r in rows}
 
 
-def test_smoothing_constant_series():
-    y = np.full(36, 7.0)
-    ets = smoothing.auto_ets(y)
-    assert smoothing.ets_forecast(ets, 36, 2) == pytest.approx([7.0, 7.0], abs=1e-6)
-    th = smoothing.fit_theta(y)
-    assert smoothing.theta_forecast(th, 2) == pytest.approx([7.0, 7.0], abs=1e-6)
+@pytest.mark.parametrize("model", ["auto_ets", "theta"])
+def test_smoothing_known_answers(smoothed, model):
+    got = {k: smoothed[model, k].tn for k in range(1, 8)}
+    # A flat forecast of the line would be 80, one with a shifted season 100 or 120.
+    for k, want in {1: 7, 2: 84, 3: 110, 4: 110, 7: 0}.items():
+        assert got[k] == pytest.approx(want, abs=0.01)
+    assert got[6] == pytest.approx(1000 * got[5], rel=1e-9)
+    assert (smoothed[model, 8].tn, smoothed[model, 8].status) == (None, "too_short")
 
 
-def test_theta_follows_a_line():
-    y = 10 + 2 * T
-    th = smoothing.fit_theta(y)
-    assert smoothing.theta_forecast(th, 2)[1] == pytest.approx(84.0, rel=0.05)
+def test_smoothing_on_known_series(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    fc = smoothing_forecasts(tables.ideal_panel(spark, data_dir).distinct()).where("step = 2")
+    scores = metrics.model_scores(fc, tables.ideal_actuals(spark, data_dir), ["auto_ets", "theta"], ("zero",)).collect()
+    assert all(r.total_error_rate < 0.15 for r in scores), scores
 
 
-def test_every_target_has_a_status(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
-    casc = sm.arima_cascade(spark, data_dir).toPandas()
-    n_targets = spark.read.parquet(f"{data_dir}/targets.parquet").select("product_id").distinct().count()
-    assert len(casc) == n_targets and casc.status.notna().all()
-    ok = casc[casc.status == "ok"]
-    assert (ok.tn >= 0).all() and ok.tn.notna().all()
+def test_young_product_keeps_its_size_at_the_second_step(spark):
+    """A product of four level months must not shrink when its first forecast joins the lags."""
+    series = {k: [20 + k] * 36 for k in range(1, 30)} | {99: [None] * 32 + [50] * 4}
+    got = tabular_forecasts(panel_of(spark, series), [201912], 2, ("recursive",), max_iter=5).where("product_id = 99")
+    first, second = (r.tn for r in got.orderBy("step").collect())
+    assert second == pytest.approx(first, rel=0.15)
 
 
-def test_ideal_world_seasonal_arima(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
-    panel = spark.read.parquet(f"{data_dir}/ideal_panel.parquet")
-    fc = series_models(panel, ["auto_arima_seasonal"], 2).where("step = 2").toPandas()
-    short = fc[fc.status == "too_short"]
-    assert short.tn.isna().all()
-    assert (fc[fc.status == "ok"].tn >= 0).all()
+def test_no_forecast_at_all_is_no_error(spark):
+    actuals = spark.createDataFrame([(1, 2.0)], "product_id bigint, tn_real double")
+    none = spark.createDataFrame([], "model string, product_id bigint, tn double")
+    rates = {r.missing: r.total_error_rate for r in metrics.model_scores(none, actuals, ["m"]).collect()}
+    assert rates == {"skip": 0.0, "zero": 1.0}
 
 
 def test_forecasts_ignore_rows_after_the_cutoff(spark):
@@ -100,15 +91,10 @@ def test_quantiles_are_monotone(spark, data_root):
     assert sum(run.weight_map().values()) == pytest.approx(1.0)
 
 
-def test_ets_chooses_among_error_forms():
-    rng = np.random.default_rng(8)
-    level = 50 + np.cumsum(rng.normal(0, 1, 36))
-    y = np.abs(level * (1 + rng.normal(0, 0.05, 36))) + 1
-    forms = smoothing.ets_forms(y)
-    assert {f.error for f in forms} == {"A", "M"}
-    assert any(f.season == "M" for f in forms)
-    assert not any(f.error == "A" and f.season == "M" for f in forms)
-    fit = smoothing.auto_ets(y)
-    assert fit is not None and np.isfinite(smoothing.ets_forecast(fit, 36, 2)).all()
-    # Series with a zero or negative value only get additive errors.
-    assert {f.error for f in smoothing.ets_forms(np.r_[0.0, y[1:]])} == {"A"}
+def test_every_forecast_product_has_quantiles(spark):
+    idle = [3.0 + t % 5 for t in range(20)] + [None] * 16
+    run = multi_model.MultiModelRun(spark, panel_of(spark, {1: WAVE, 2: LINE, 3: idle}), rounds=10, trees=False)
+    submitted = {r.product_id for r in run.submission().where("tn is not null").collect()}
+    assert {r.product_id for r in run.quantiles().where("step = 2 and q50 is not null").collect()} == submitted == {1, 2, 3}
+    ranking = run.ranking().collect()
+    assert {"ensemble", "theta", "auto_ets", "naive_last"} <= {r.model for r in ranking}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellcast.operators.current import current_sell_in
+from sellcast.sources.keyed_table import compact, read_current, upsert_current
 from sellcast.sources.tables import SELL_IN_SCHEMA
 from sellcast.streaming import deliveries
 
@@ -63,3 +64,32 @@ def test_stream_late_rows(spark, feed):
     got = deliveries.stream_late_deliveries(spark, feed_dir, os.path.join(base, "late"),
                                             os.path.join(base, "ck3"), files_per_batch=1).collect()
     assert [(r.customer_id, r.delay_days) for r in got] == [(2, 60)]
+
+
+def test_emptied_month_leaves_the_totals(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    for tn, day in ((5.0, 3), (None, 9)):
+        _batch(spark, [(201901, 1, 10, tn, JAN_END + dt.timedelta(days=day)),
+                       (201902, 1, 10, 4.0, JAN_END + dt.timedelta(days=day))]).coalesce(1).write.mode("append").parquet(feed)
+    paths = [str(tmp_path / x) for x in ("current", "totals", "checkpoint")]
+    got = deliveries.stream_period_totals(spark, feed, *paths, files_per_batch=1)
+    assert [(r.periodo, r.tn) for r in got.collect()] == [(201902, 4.0)]
+
+
+def test_feed_without_valid_rows_gives_empty_totals(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    _batch(spark, [(201913, 1, 10, 5.0, JAN_END)]).write.parquet(feed)
+    paths = [str(tmp_path / x) for x in ("current", "totals", "checkpoint")]
+    assert deliveries.stream_period_totals(spark, feed, *paths).isEmpty()
+
+
+def test_repeated_and_split_upserts_equal_one_merge(spark, feed, tmp_path):
+    _, feed_dir, rows = feed
+    path = str(tmp_path / "current")
+    early, late = rows.where("tn > 4"), rows.where("tn <= 4 or tn is null")
+    for batch in (late, early, late):  # a batch that is written again after a stop
+        upsert_current(spark, path, batch)
+    want = current_sell_in(rows)
+    for got in (read_current(spark, path), compact(spark, path, str(tmp_path / "compacted"))):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert read_current(spark, str(tmp_path / "nothing")).isEmpty()
