@@ -24,11 +24,6 @@ def clamp_non_negative(c) -> Column:
     return F.when(F.isnan(x) | (x < 0), F.lit(0.0)).otherwise(x)
 
 
-def first_non_null(*cols) -> Column:
-    """First non-NULL value among the columns."""
-    return F.coalesce(*[as_col(c) for c in cols])
-
-
 def abs_error(actual, forecast) -> Column:
     """Absolute forecast error."""
     return F.abs(as_col(actual) - as_col(forecast))
@@ -40,10 +35,3 @@ def normalize_category(c) -> Column:
     x = as_col(c)
     trimmed = F.regexp_replace(x, r"^\s+|\s+$", "")
     return F.lower(F.regexp_replace(trimmed, r"\s+", " "))
-
-
-def row_label(df, sep: str = ", ", columns=None) -> Column:
-    """All columns of a row as text, joined by ``sep``; NULL values are left
-    out together with their separator."""
-    cols = columns or df.columns
-    return F.concat_ws(sep, *[F.col(c).cast("string") for c in cols])

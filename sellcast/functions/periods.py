@@ -67,12 +67,6 @@ def period_to_timestamp(period) -> Column:
     return period_to_date(period).cast("timestamp_ntz")
 
 
-def date_to_period(date) -> Column:
-    """``yyyyMM`` integer of a DATE or TIMESTAMP."""
-    d = as_col(date)
-    return (F.year(d) * 100 + F.month(d)).cast("int")
-
-
 def epoch_days(period) -> Column:
     """Days from 1970-01-01 to the first day of the month (regression x axis)."""
     return F.unix_date(period_to_date(period)).cast("double")

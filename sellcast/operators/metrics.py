@@ -33,14 +33,6 @@ def error_summary(forecast: DataFrame, actuals: DataFrame, missing: str = "skip"
     )
 
 
-def total_error_rate(forecast: DataFrame, actuals: DataFrame, missing: str = "skip") -> DataFrame:
-    return error_summary(forecast, actuals, missing).select("total_error_rate")
-
-
-def rmse(forecast: DataFrame, actuals: DataFrame, missing: str = "skip") -> DataFrame:
-    return error_summary(forecast, actuals, missing).select("rmse")
-
-
 def model_scores(forecasts: DataFrame, actuals: DataFrame, models, missings=("skip", "zero")) -> DataFrame:
     """Scores of several models at once.
 

@@ -30,12 +30,6 @@ from pyspark.sql import Window
 from sellcast.session import ensure_checkpoint_dir
 
 
-def with_share(df: DataFrame, value: str = "tn", out: str = "share") -> DataFrame:
-    """Add ``100 * value / sum(value)``; the total is a scalar subquery."""
-    total = df.select(F.sum(value)).scalar()
-    return df.withColumn(out, F.try_divide(F.col(value) * 100.0, total))
-
-
 def prefix_scan(df: DataFrame, order, sums=(), position: str = "_pos") -> DataFrame:
     """Add a 1-based ``position`` in the given order and, for each column ``c``
     in ``sums``, ``_incl_c`` (running sum including the row) and ``_excl_c``
