@@ -4,6 +4,10 @@ Toxic documents go, one document of each near-duplicate group stays, documents
 with benchmark passages go, secrets are masked, and the sources are mixed to
 their target weights.  Each stage takes the documents that the one before it
 kept; the results are written under the session's shared folder.
+
+Decisions are made by id.  Documents without an id cannot be named in one, so no
+filter drops them.  Rows that share an id share its fate.  Further columns are
+handed on as they are.
 """
 
 from __future__ import annotations
@@ -22,14 +26,20 @@ from sellcast.session import materialize, work_folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below one half; the labels of the data folder teach the model."""
-    clean = score_toxicity(docs, read(spark, sf_dir, "labels")).where("predicted = 0").select("doc_id")
-    return docs.join(clean, "doc_id", "left_semi")
+    toxic = score_toxicity(docs, read(spark, sf_dir, "labels")).where("predicted = 1").select("doc_id")
+    return docs.join(toxic, "doc_id", "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    first = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The document with the smallest id of each group of near copies, and one
+    row of it if its id is repeated."""
+    groups = materialize(simhash_groups(docs))
+    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    repeated = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    one_each = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(one_each)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +54,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated as often as the mixture takes them, numbered by ``copy``."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeats = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")
-    return docs.join(copies, "doc_id").select(*[F.col(c) for c in docs.columns], repeats)
+    """Documents repeated as often as the mixture takes them, numbered by
+    ``copy``, which replaces a column of that name.  Rows that share an id, or
+    have none, are each taken as often as they are on average."""
+    times = F.round(F.avg("copies")).cast("long").alias("_times")
+    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_taken_id")).agg(times).where("_times > 0")
+    return (docs.drop("copy").join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times"))))
+            .drop("_taken_id", "_times"))
 
 
 STAGES = [
