@@ -28,6 +28,9 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63],
                np.uint64)
 
+#: Cells of the tables that are compared at a time.
+PART = 4_000_000
+
 #: Unknown words between documents, more than any mask spans.
 GAP = 8
 
@@ -72,23 +75,33 @@ class SeedTable:
             h ^= h >> np.uint64(29)
         return at, h
 
+    def _placed(self, codes: np.ndarray) -> np.ndarray:
+        """The distinct (item, offset) that equal hashes suggest, sorted.  They
+        are gathered in parts, as a phrase repeated on both sides meets often."""
+        longest = max((len(c) for _, c in self.items), default=0)
+        span, found = len(codes) + longest + 1, [np.zeros(0, np.int64)]
+        for mask, hashes, places in zip(MASKS, self.hashes, self.places):
+            at, h = self.masked(codes, mask)
+            low = np.searchsorted(hashes, h, "left")
+            n = np.searchsorted(hashes, h, "right") - low
+            at, low, n = at[n > 0], low[n > 0], n[n > 0]
+            for part in np.split(np.arange(len(n)), np.flatnonzero(np.diff(np.cumsum(n) // PART)) + 1):
+                times = n[part]
+                row = np.repeat(low[part] - np.cumsum(times) + times, times) + np.arange(times.sum())
+                found.append(np.unique(places[0][row] * span + np.repeat(at[part], times) - places[1][row] + longest))
+        item, offset = np.divmod(np.unique(np.concatenate(found)), span)
+        return np.stack([item, offset - longest])
+
     def overlaps(self, codes: np.ndarray):
         """(item, start, words, equal) of each placed benchmark text with a
         window of enough equal words.  Offsets are positions in ``codes``."""
-        placed = []
-        for mask, hashes, places in zip(MASKS, self.hashes, self.places):
-            at, h = self.masked(codes, mask)
-            low, high = np.searchsorted(hashes, h, "left"), np.searchsorted(hashes, h, "right")
-            n = high - low
-            row = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum()) if len(n) else n
-            placed.append(np.stack([places[0][row], np.repeat(at, n) - places[1][row]]))
-        placed = np.unique(np.concatenate(placed, axis=1), axis=1)
+        placed = self._placed(codes)
         cuts = np.flatnonzero(np.diff(placed[0])) + 1
         for group in np.split(placed, cuts, axis=1) if placed.size else []:
             item = self.items[group[0, 0]][1]
             width = min(self.window, len(item))
             need = int(np.ceil(self.agreement * width))
-            for offsets in np.array_split(group[1], len(item) * group.shape[1] // 4_000_000 + 1):
+            for offsets in np.array_split(group[1], len(item) * group.shape[1] // PART + 1):
                 places = offsets[:, None] + np.arange(len(item))
                 inside = (places >= 0) & (places < len(codes))
                 equal = (codes[np.where(inside, places, 0)] == item) & inside
@@ -115,12 +128,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Only the hash table of the benchmark goes to every executor.  A benchmark
     with more than ``slice_chars`` characters is cut into slices below that size,
     with one pass over the documents for each, so the size is always bounded."""
-    items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
+    items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).distinct()
     slices = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // slice_chars) + 1
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     found = None
     for k in range(slices):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).collect()
+        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(slices)) == k).collect()
         table = SeedTable([tuple(r) for r in part], window, agreement)
         one = rows.mapInArrow(_scan(table), struct(id="long", item="long", start="long", words="long", equal="long"))
         found = one if found is None else found.unionByName(one)
