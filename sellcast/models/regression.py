@@ -19,6 +19,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql import Window
+
+from sellcast.session import materialize
 
 FIT_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()),
@@ -79,6 +82,21 @@ def t_two_sided_p(t: float, dof: float) -> float:
     return betainc(dof / 2.0, 0.5, dof / (dof + t * t))
 
 
+def t_quantile(dof: float, outside: float = 0.05) -> float:
+    """The value that Student's t passes in size with probability ``outside``, by bisection."""
+    lo, hi = 0.0, 1.0
+    while t_two_sided_p(hi, dof) > outside:
+        hi *= 2
+    while lo < (mid := (lo + hi) / 2) < hi:
+        lo, hi = (mid, hi) if t_two_sided_p(mid, dof) > outside else (lo, mid)
+    return hi
+
+
+def f_upper_p(f: float, d1: float, d2: float) -> float:
+    """Probability that an F variable with ``d1`` and ``d2`` degrees of freedom exceeds ``f``."""
+    return betainc(d2 / 2, d1 / 2, d2 / (d2 + d1 * f))
+
+
 def normal_equations(df: DataFrame, features: list[str], label: str) -> tuple[np.ndarray, np.ndarray, float, int]:
     """``X'X``, ``X'y``, ``y'y`` and ``n`` with an intercept column, in one aggregate."""
     cols = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
@@ -148,6 +166,45 @@ def ols_fit(train: DataFrame, features: list[str], label: str = "clase") -> Data
     return spark.createDataFrame(rows, FIT_SCHEMA)
 
 
+SUMMARY = ("ci_low", "ci_high", "f_statistic", "f_p_value", "log_likelihood", "aic", "bic", "durbin_watson", "skew", "kurtosis")
+
+
+def ols_summary(train: DataFrame, features: list[str], label: str = "clase", order: str = "product_id") -> DataFrame:
+    """One row per term: its 95% confidence interval, and on every row the F
+    test of all slopes, information criteria and residual checks.
+
+    Residuals are compared with their neighbour by ``order`` within ranges of
+    it; the ends of the ranges, one row each, are joined up on the driver.  All
+    but the coefficients is null without a degree of freedom or with dependent
+    columns, and so are the checks that a fit without any error leaves undefined."""
+    spark, schema = train.sparkSession, "term string, coef double, " + ", ".join(f"{c} double" for c in SUMMARY)
+    train = materialize(train)
+    fit = ols_fit(train, features, label).collect()
+    n, p = fit[0]["n_obs"], len(fit)
+    if n <= p or fit[0]["coef"] is None:
+        return spark.createDataFrame([(r["term"], r["coef"], *[None] * len(SUMMARY)) for r in fit], schema)
+    e = F.col(label) - sum((F.lit(r["coef"]) * F.col(r["term"]) for r in fit[1:]), F.lit(fit[0]["coef"]))
+    ranged = materialize(train.select(order, label, e.alias("e")).repartitionByRange(order).withColumn("part", F.spark_partition_id()))
+    step = F.col("e") - F.lag("e").over(Window.partitionBy("part").orderBy(order))
+    parts = ranged.withColumn("step", step).groupBy("part").agg(
+        F.min_by("e", order).alias("first"), F.max_by("e", order).alias("last"), F.sum(F.col("step") ** 2).alias("steps"),
+        *[F.sum(F.col("e") ** k).alias(f"s{k}") for k in range(1, 5)]).orderBy("part").collect()
+    m1, m2, m3, m4 = (math.fsum(r[f"s{k}"] for r in parts) / n for k in range(1, 5))
+    total = train.agg(F.var_pop(label)).first()[0] * n
+    steps = math.fsum([r["steps"] or 0.0 for r in parts] + [(b["first"] - a["last"]) ** 2 for a, b in zip(parts, parts[1:])])
+    rss, common = m2 * n, [None] * 8
+    if rss > 0:
+        f = (total - rss) / (p - 1) / (rss / (n - p))
+        likelihood = -n / 2 * (math.log(2 * math.pi * m2) + 1)
+        spread = m2 - m1 ** 2
+        common = [f, f_upper_p(f, p - 1, n - p), likelihood, 2 * p - 2 * likelihood, p * math.log(n) - 2 * likelihood, steps / rss,
+                  (m3 - 3 * m1 * m2 + 2 * m1 ** 3) / spread ** 1.5,
+                  (m4 - 4 * m1 * m3 + 6 * m1 ** 2 * m2 - 3 * m1 ** 4) / spread ** 2]
+    reach = t_quantile(n - p)
+    return spark.createDataFrame([(r["term"], r["coef"], r["coef"] - reach * (r["std_error"] or 0.0),
+                                   r["coef"] + reach * (r["std_error"] or 0.0), *common) for r in fit], schema)
+
+
 def coefficients(fit: DataFrame) -> dict[str, float] | None:
     """Coefficients of a fit table by term (a handful of rows), or ``None``
     when the fit is degenerate."""

@@ -71,6 +71,22 @@ def ranked_shares(shares: DataFrame, key: str, value: str = "tn", share: str = "
                       F.col(f"_excl_{share}").alias("_share_before"))
 
 
+def ranked_shares_by_group(shares: DataFrame, group: str, key: str, value: str, share: str = "share") -> DataFrame:
+    """:func:`ranked_shares` within each ``group`` (NULL is one): one scan in
+    the order of (group, value) numbers all rows, and what lies before a group
+    is taken off, so a group with most rows is spread over many tasks."""
+    ranked = prefix_scan(shares, [F.asc(group), F.desc(value), F.asc(key)])
+    values = shares.groupBy(group, value).agg(F.sum(share).alias("_vs"), F.count("*").alias("_n"))
+    values = prefix_scan(values, [F.asc(group), F.desc(value)], sums=["_vs", "_n"])
+    first = values.groupBy(F.col(group).alias("_first")).agg(
+        F.min_by("_excl__vs", "_pos").alias("_share_before"), F.min("_excl__n").cast("long").alias("_rows_before"))
+    running = values.join(first, F.col(group).eqNullSafe(F.col("_first"))).select(
+        F.col(group).alias("_group"), F.col(value).alias("_value"), "_rows_before",
+        (F.col("_incl__vs") - F.col("_share_before")).alias("cum_share"))
+    out = ranked.join(running, F.col(group).eqNullSafe(F.col("_group")) & (F.col(value) == F.col("_value")))
+    return out.select(*shares.columns, (F.col("_pos") - F.col("_rows_before")).cast("int").alias("rank"), "cum_share")
+
+
 def top_shares(shares: DataFrame, key: str, k: int, value: str = "tn", share: str = "share") -> DataFrame:
     """The ``k`` largest rows with rank and running share (ties at the cut
     still count in ``cum_share``)."""

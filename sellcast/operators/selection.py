@@ -82,6 +82,22 @@ def select_model(backtest: DataFrame) -> DataFrame:
     return agg.withColumn("rank", F.row_number().over(w))
 
 
+def best_per_product(backtest: DataFrame, forecasts: DataFrame, otherwise: str = "naive_seasonal") -> DataFrame:
+    """(product_id, tn, model, rmse): per product, the forecast of the model
+    with the smallest RMSE in its own backtest rows.  Errors that differ by
+    rounding tie, and the first name wins.  A product without a backtest gets
+    the forecast of ``otherwise``."""
+    err = F.col("forecast") - F.col("actual")
+    scores = backtest.where("forecast is not null").groupBy("product_id", "model").agg(F.sqrt(F.avg(err * err)).alias("rmse"))
+    row = F.struct("model", "rmse", "tn")
+    per = forecasts.join(scores, ["product_id", "model"], "left").groupBy("product_id").agg(  # a row per model
+        F.collect_list(F.when(F.col("rmse").isNotNull(), row)).alias("tried"), F.min("rmse").alias("least"),
+        F.max(F.when(F.col("model") == otherwise, row)).alias("other"))
+    near = 1e-9 * F.greatest(F.lit(1.0), "least")
+    best = F.coalesce(F.array_min(F.filter("tried", lambda x: x["rmse"] - F.col("least") <= near)), "other")
+    return per.select("product_id", best.alias("b")).select("product_id", "b.tn", "b.model", "b.rmse")
+
+
 def complete_cases(backtest: DataFrame, models) -> DataFrame:
     """Wide ``(cutoff, product_id, step, actual, <model>...)`` rows where every
     model has a forecast."""

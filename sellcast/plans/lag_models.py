@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellcast.functions.noise import lognormal_noise as _noise
-from sellcast.models import regression
+from sellcast.models import influence, regression
 from sellcast.operators import explore, features, metrics, naive, selection
 from sellcast.operators.features import calendar_lag_features_sql, lag_features_sql, training_set_sql
 from sellcast.operators.panel import TARGET_PANEL_SQL, monthly_panel, target_panel
@@ -61,6 +61,19 @@ def ols_fit(spark: SparkSession, data_dir: str, cohort=None) -> DataFrame:
     return regression.ols_fit(training_set(spark, data_dir, cohort), FEATURES)
 
 
+def regression_summary(spark: SparkSession, data_dir: str, cohort=None) -> DataFrame:
+    """Confidence intervals, F test, information criteria and residual checks of the pooled regression."""
+    return regression.ols_summary(training_set(spark, data_dir, cohort), FEATURES)
+
+
+def training_product_influence(spark: SparkSession, data_dir: str, cohort=None, holdout: int = 201910) -> DataFrame:
+    """Per training product, the error on a later month of the regression fitted without it."""
+    lags = materialize(features.lag_features(_target_panel(spark, data_dir)))
+    train = features.training_rows(lags, _cohort(spark, data_dir, cohort), TRAIN_PERIOD)
+    later = lags.where((F.col("periodo") == holdout) & F.col("tn_11").isNotNull() & F.col("clase").isNotNull())
+    return influence.row_influence(train, later, FEATURES, "clase")
+
+
 def ols_predict(spark: SparkSession, data_dir: str, cohort=None) -> DataFrame:
     """Fitted value for every December 2019 row with twelve observed lags."""
     lags = features.lag_features(materialize(_target_panel(spark, data_dir)))
@@ -101,6 +114,15 @@ def backtest_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.backtest_naive(_target_panel(spark, data_dir), CUTOFFS)
 
 
+def best_model_submission(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """February 2020 by the naive model that did best on each product in the
+    backtest, also written as the CSV ``product_id,tn``."""
+    panel = materialize(_target_panel(spark, data_dir))
+    chosen = materialize(selection.best_per_product(selection.backtest_naive(panel, CUTOFFS), naive.naive_forecasts(panel, ORIGIN, 2)))
+    write_forecast_csv(chosen, out or os.path.join(work_folder(spark, "best_model_submission"), "submission.csv"))
+    return chosen
+
+
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtested naive models ranked by RMSE."""
     return selection.select_model(backtest_naive(spark, data_dir))
@@ -184,6 +206,19 @@ UNION ALL SELECT 'naive_mean', cutoff, product_id, step, periodo, f_mean, actual
 UNION ALL SELECT 'naive_seasonal', cutoff, product_id, step, periodo, coalesce(f_season, f_mean), actual FROM f
 """
 
+BEST_MODEL_SUBMISSION_SQL = f"""
+WITH b AS (SELECT product_id, model, sqrt(avg((forecast - actual) * (forecast - actual))) AS rmse
+           FROM ({BACKTEST_NAIVE_SQL}) WHERE forecast IS NOT NULL GROUP BY product_id, model),
+f AS (SELECT 'naive_last' AS model, * FROM ({naive.naive_last_sql(TARGET_PANEL_SQL)})
+      UNION ALL SELECT 'naive_mean', * FROM ({naive.naive_mean_sql(TARGET_PANEL_SQL)})
+      UNION ALL SELECT 'naive_seasonal', * FROM ({naive.naive_seasonal_sql(TARGET_PANEL_SQL)})),
+c AS (SELECT f.*, b.rmse, min(b.rmse) OVER (PARTITION BY f.product_id) AS least
+      FROM f LEFT JOIN b ON b.product_id = f.product_id AND b.model = f.model)
+SELECT product_id, tn, model, rmse FROM c
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY CASE WHEN rmse - least <= 1e-9 * greatest(1, least) THEN 0
+                           WHEN least IS NULL AND model = 'naive_seasonal' THEN 1 ELSE 2 END, model) = 1
+"""
+
 SELECT_MODEL_SQL = f"""
 WITH b AS ({BACKTEST_NAIVE_SQL}),
 s AS (SELECT model,
