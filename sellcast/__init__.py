@@ -4,7 +4,7 @@ The library turns a monthly sell-in fact table (tonnes shipped per customer,
 product and month) into product-month panels, exploratory reports (totals,
 shares, Pareto tables, trends, seasonality, life cycles) and forecasts
 (naive baselines, pooled lag regression, exponential smoothing, Theta,
-boosted trees), with backtesting, ensembling and error metrics.
+ARIMA, boosted trees), with backtesting, ensembling and error metrics.
 
 Subpackages:
 
