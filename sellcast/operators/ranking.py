@@ -13,9 +13,10 @@ customers or products this module uses a distributed prefix scan instead:
 4. number and sum rows inside each partition with a partitioned window and
    add the offsets.
 
-Running shares where tied values share one value (a RANGE frame) come from
-the same scan over the *distinct values*, so a value repeated by a third of
-all rows is a single row there and cannot skew a task.
+Running shares where tied values share one value (a RANGE frame) take the
+running sum at the last tie of their range.  Ties that go on in later ranges
+take it from there, by way of a table with one row per range.  So a value held
+by a third of all rows stays spread over many tasks.
 
 Top-k and bottom-k reports sort with ``limit`` (Spark keeps k rows per task
 and merges them) and settle ties at the cut with scalar subqueries.
@@ -30,11 +31,12 @@ from pyspark.sql import Window
 from sellcast.session import ensure_checkpoint_dir
 
 
-def prefix_scan(df: DataFrame, order, sums=(), position: str = "_pos") -> DataFrame:
+def prefix_scan(df: DataFrame, order, sums=(), position: str = "_pos", keep_part: bool = False) -> DataFrame:
     """Add a 1-based ``position`` in the given order and, for each column ``c``
     in ``sums``, ``_incl_c`` (running sum including the row) and ``_excl_c``
     (excluding it).  ``order`` is a list of sort expressions that must be a
-    total order for the positions to be unique."""
+    total order for the positions to be unique.  With ``keep_part`` the column
+    ``_part`` says which range a row is in."""
     order = list(order)
     sums = list(sums)
     ensure_checkpoint_dir(df.sparkSession)
@@ -56,18 +58,21 @@ def prefix_scan(df: DataFrame, order, sums=(), position: str = "_pos") -> DataFr
         excl = F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(w_excl), F.lit(0.0))
         cols += [excl.alias(f"_excl_{c}"), (excl + F.col(c)).alias(f"_incl_{c}")]
     # The offsets table has one row per range partition of the input.
-    return ranged.join(F.broadcast(offsets), "_part").select(*df.columns, *cols)
+    return ranged.join(F.broadcast(offsets), "_part").select(*df.columns, *cols, *(["_part"] if keep_part else []))
 
 
 def ranked_shares(shares: DataFrame, key: str, value: str = "tn", share: str = "share") -> DataFrame:
     """Add ``rank`` (1-based, ``value`` descending then ``key`` ascending) and
     ``cum_share``, the sum of ``share`` over rows whose value is at least this
     row's, so ties share one value."""
-    ranked = prefix_scan(shares, [F.desc(value), F.asc(key)], sums=[share])
-    values = shares.groupBy(value).agg(F.sum(share).alias("_vs"))
-    cum = prefix_scan(values, [F.desc(value)], sums=["_vs"]).select(value, F.col("_incl__vs").alias("cum_share"))
-    out = ranked.join(cum, value, "left")
-    return out.select(*shares.columns, F.col("_pos").cast("int").alias("rank"), "cum_share",
+    ranked = prefix_scan(shares, [F.desc(value), F.asc(key)], sums=[share], keep_part=True)
+    last = F.max_by(f"_incl_{share}", "_pos")
+    ranked = ranked.withColumn("_end", last.over(Window.partitionBy("_part", value)))
+    # Only ties with the first value of a later range go on beyond their own: a row per range.
+    beyond = (ranked.groupBy("_part").agg(F.max(value).alias("_first"), F.max_by("_end", value).alias("_beyond"))
+              .groupBy("_first").agg(F.max_by("_beyond", "_part").alias("_beyond")))
+    out = ranked.join(F.broadcast(beyond), F.col(value) == F.col("_first"), "left")
+    return out.select(*shares.columns, F.col("_pos").cast("int").alias("rank"), F.coalesce("_beyond", "_end").alias("cum_share"),
                       F.col(f"_excl_{share}").alias("_share_before"))
 
 
