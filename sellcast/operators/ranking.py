@@ -61,18 +61,28 @@ def prefix_scan(df: DataFrame, order, sums=(), position: str = "_pos", keep_part
     return ranged.join(F.broadcast(offsets), "_part").select(*df.columns, *cols, *(["_part"] if keep_part else []))
 
 
+def _at_last_tie(ranked: DataFrame, ties: list[str], running: str) -> DataFrame:
+    """Add ``_end``: ``running`` at the last row, in the order of the scan,
+    that has the same values in ``ties``."""
+    last = F.max_by(running, "_pos").over(Window.partitionBy("_part", *ties))
+    ranked = ranked.withColumn("_own_end", last)
+    # Only the rows that a later range begins with can have ties before it: a row per range.
+    names = [f"_tie{i}" for i in range(len(ties))]
+    begin = F.struct(*[F.col(t).alias(n) for t, n in zip(ties, names)], F.struct("_own_end").alias("_later"))
+    later = ranked.groupBy("_part").agg(F.min_by(begin, "_pos").alias("_begin")).select("_part", "_begin.*")
+    later = later.groupBy(*names).agg(F.max_by("_later", "_part").alias("_later"))
+    same = [F.col(t).eqNullSafe(F.col(n)) for t, n in zip(ties, names)]
+    end = F.when(F.col("_later").isNotNull(), F.col("_later._own_end")).otherwise(F.col("_own_end"))
+    return ranked.join(F.broadcast(later), same, "left").withColumn("_end", end).drop("_own_end", "_later", *names)
+
+
 def ranked_shares(shares: DataFrame, key: str, value: str = "tn", share: str = "share") -> DataFrame:
     """Add ``rank`` (1-based, ``value`` descending then ``key`` ascending) and
     ``cum_share``, the sum of ``share`` over rows whose value is at least this
     row's, so ties share one value."""
     ranked = prefix_scan(shares, [F.desc(value), F.asc(key)], sums=[share], keep_part=True)
-    last = F.max_by(f"_incl_{share}", "_pos")
-    ranked = ranked.withColumn("_end", last.over(Window.partitionBy("_part", value)))
-    # Only ties with the first value of a later range go on beyond their own: a row per range.
-    beyond = (ranked.groupBy("_part").agg(F.max(value).alias("_first"), F.max_by("_end", value).alias("_beyond"))
-              .groupBy("_first").agg(F.max_by("_beyond", "_part").alias("_beyond")))
-    out = ranked.join(F.broadcast(beyond), F.col(value) == F.col("_first"), "left")
-    return out.select(*shares.columns, F.col("_pos").cast("int").alias("rank"), F.coalesce("_beyond", "_end").alias("cum_share"),
+    out = _at_last_tie(ranked, [value], f"_incl_{share}")
+    return out.select(*shares.columns, F.col("_pos").cast("int").alias("rank"), F.col("_end").alias("cum_share"),
                       F.col(f"_excl_{share}").alias("_share_before"))
 
 
@@ -80,16 +90,12 @@ def ranked_shares_by_group(shares: DataFrame, group: str, key: str, value: str,
     """:func:`ranked_shares` within each ``group`` (NULL is one): one scan in
     the order of (group, value) numbers all rows, and what lies before a group
     is taken off, so a group with most rows is spread over many tasks."""
-    ranked = prefix_scan(shares, [F.asc(group), F.desc(value), F.asc(key)])
-    values = shares.groupBy(group, value).agg(F.sum(share).alias("_vs"), F.count("*").alias("_n"))
-    values = prefix_scan(values, [F.asc(group), F.desc(value)], sums=["_vs", "_n"])
-    first = values.groupBy(F.col(group).alias("_first")).agg(
-        F.min_by("_excl__vs", "_pos").alias("_share_before"), F.min("_excl__n").cast("long").alias("_rows_before"))
-    running = values.join(first, F.col(group).eqNullSafe(F.col("_first"))).select(
-        F.col(group).alias("_group"), F.col(value).alias("_value"), "_rows_before",
-        (F.col("_incl__vs") - F.col("_share_before")).alias("cum_share"))
-    out = ranked.join(running, F.col(group).eqNullSafe(F.col("_group")) & (F.col(value) == F.col("_value")))
-    return out.select(*shares.columns, (F.col("_pos") - F.col("_rows_before")).cast("int").alias("rank"), "cum_share")
+    ranked = prefix_scan(shares, [F.asc(group), F.desc(value), F.asc(key)], sums=[share], keep_part=True)
+    first = ranked.groupBy(F.col(group).alias("_group")).agg(
+        F.min_by(f"_excl_{share}", "_pos").alias("_share_before"), (F.min("_pos") - 1).alias("_rows_before"))
+    out = _at_last_tie(ranked, [group, value], f"_incl_{share}").join(first, F.col(group).eqNullSafe(F.col("_group")))
+    return out.select(*shares.columns, (F.col("_pos") - F.col("_rows_before")).cast("int").alias("rank"),
+                      (F.col("_end") - F.col("_share_before")).alias("cum_share"))
 
 
 def top_shares(shares: DataFrame, key: str, k: int, value: str = "tn", share: str = "share") -> DataFrame:

@@ -49,3 +49,19 @@ def test_top_and_bottom(spark, k):
     assert set(bottom["rank"]) == set(range(len(pdf) - len(bottom) + 1, len(pdf) + 1))
     assert (bottom["rank"] == want.loc[bottom.index, "rank"]).all()
     assert np.allclose(bottom.cum_share, want.loc[bottom.index, "cum_share"], rtol=1e-12, atol=1e-9)
+
+
+def test_ranked_shares_by_group(spark):
+    """One group holds most rows and one value many of them; the shares of one group are unknown."""
+    _, pdf = _shares(spark)
+    pdf["cat"] = np.where(pdf.customer_id % 7 == 0, "b", np.where(pdf.customer_id % 11 == 0, None, "a"))
+    pdf.loc[pdf.customer_id % 49 == 0, "cat"] = "c"
+    rows = [(c, int(k), float(v), None if c == "c" else float(x)) for c, k, v, x in zip(pdf.cat, pdf.customer_id, pdf.tn, pdf.share)]
+    df = spark.createDataFrame(rows, "cat string, customer_id bigint, tn double, share double").repartition(7)
+    got = {r.customer_id: r for r in ranking.ranked_shares_by_group(df, "cat", "customer_id", "tn").collect()}
+    assert len(got) == len(pdf)
+    for cat in ("a", "b", "c", None):
+        part = pdf[pdf.cat.isna()] if cat is None else pdf[pdf.cat == cat]
+        for k, want in _brute(part).iterrows():
+            assert got[k]["rank"] == want["rank"]
+            assert got[k].cum_share is None if cat == "c" else abs(got[k].cum_share - want.cum_share) < 1e-9
