@@ -5,7 +5,9 @@ strings.  Other long strings in the wake of a word such as ``auth`` or ``key``
 are judged by novelty: how many bytes a string adds to the compressed text
 around it, when the compressor already knows common identifiers.  An ordinary
 name repeats what is around it or in the dictionary and costs a few bytes, a
-random key costs about as much as it is long.
+random key costs about as much as it is long.  Strings that follow such a string
+with only line breaks and signs between them are judged alike, so a key on many
+lines or a token in several parts is found to its end.
 """
 
 from __future__ import annotations
@@ -33,7 +35,16 @@ ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_ke
 CONTEXT_WORDS = ("auth", "bearer", "cert", "cookie", "credential", "key", "pass", "private", "pwd", "secret",
                  "session", "signature", "token")
 CONTEXT = re.compile("|".join(CONTEXT_WORDS), re.ASCII | re.IGNORECASE)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_=-]{16,}")  # the letter of an escaped line break is none of it
+
+#: What may stand between the parts of one secret: signs, white space and escaped line breaks.
+BETWEEN = re.compile(r"(?:\\[nrt]|[\W_])*")
+
+#: A private key on several lines, and a signed token of dotted parts that starts like ``{"`` in base 64.
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----(.*?)(?=-----(?:END|BEGIN)|\Z)", re.DOTALL)
+KEY_HEADER = re.compile(r"(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset): (?:(?!\\[nr]).)*")
+KEY_LINE = re.compile(r"\\[nrt]|([A-Za-z0-9+/=]+)")
+TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]*){1,3}\.[A-Za-z0-9_-]+")
 
 #: Identifiers and phrases that the compressor knows beforehand.
 IDENTIFIERS = (
@@ -85,22 +96,40 @@ class SecretScanner:
         spans += [("hex", *m.span()) for m in HEX.finditer(text)]
         found = [(*s, self.novelty(text, *s[1:])) for s in spans]
         if sensitive:
-            taken = sorted(s[1:] for s in spans)
+            whole = [(*s, self.novelty(text, *s)) for s in self._whole(text)
+                     if not any(a <= s[0] and s[1] <= b for _, a, b in spans)]
+            taken = sorted([s[1:] for s in spans] + [s[:2] for s in whole])
+            found += [("novel", *s) for s in whole]
             found += self._novel(text, taken)
         return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
+    def _whole(self, text: str):
+        """(start, end) of private keys and signed tokens, whose parts need not all be novel."""
+        for m in KEY_BLOCK.finditer(text):
+            body = KEY_HEADER.sub(lambda h: " " * len(h[0]), m[1])
+            lines = [x.span(1) for x in KEY_LINE.finditer(body) if x[1]]
+            long = sum(b - a for a, b in lines if b - a >= 16)
+            if long > 0.8 * sum(b - a for a, b in lines):  # otherwise words between two quoted marks
+                yield m.start(1) + lines[0][0], m.start(1) + lines[-1][1]
+        for m in TOKEN.finditer(text):
+            if CONTEXT.search(text, max(0, m.start() - self.reach), m.start()):
+                yield m.span()
+
     def _novel(self, text: str, taken: list[tuple[int, int]]):
-        at = 0
+        at, last = 0, None  # ``last``: where the latest sensitive string ends
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
             while at < len(taken) and taken[at][1] <= start:
+                last = max(last or 0, taken[at][1])
                 at += 1
             if at < len(taken) and taken[at][0] < end:
                 continue
             string = m[0]
             if not (any(c.isdigit() for c in string) and any(c.isalpha() for c in string)):
                 continue
-            if CONTEXT.search(text, max(0, start - self.reach), start):
+            follows = last is not None and BETWEEN.fullmatch(text, last, start)
+            if follows or CONTEXT.search(text, max(0, start - self.reach), start):
+                last = end
                 value = self.novelty(text, start, end)
                 if value >= self.min_novelty:
                     yield "novel", start, end, value
