@@ -77,8 +77,18 @@ class SecretScanner:
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False)
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """Bytes that ``text[start:end]`` adds to its compressed surroundings, per character."""
-        before, after = text[max(0, start - self.around):start], text[end:end + self.around]
+        """Bytes that ``text[start:end]`` adds to its compressed surroundings, per character.
+
+        Further copies of the string, or of the value in ``name=value``, are
+        taken out of the surroundings first: a secret is one however often it
+        stands there.  The margin keeps copies cut off at the ends out too."""
+        value = text[start:end].rstrip("=").rpartition("=")[2]
+        copy = value if len(value) >= 16 else text[start:end]
+        first, last = max(0, start - self.around), min(len(text), end + self.around)
+        ahead, behind = min(first, len(copy)), min(len(text) - last, len(copy))
+        before = text[first - ahead:start].replace(copy, "")[ahead:]
+        after = text[end:last + behind].replace(copy, "")
+        after = after[:max(0, len(after) - behind)]
         surroundings = (before + after).encode()
         more = len(self.compressor.compress(surroundings + text[start:end].encode()))
         return max(0, more - len(self.compressor.compress(surroundings))) / (end - start)
