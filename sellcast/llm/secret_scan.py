@@ -5,14 +5,19 @@ strings.  Other long strings in the wake of a word such as ``auth`` or ``key``
 are judged by novelty: how many bytes a string adds to the compressed text
 around it, when the compressor already knows common identifiers.  An ordinary
 name repeats what is around it or in the dictionary and costs a few bytes, a
-random key costs about as much as it is long.  Strings that follow such a string
+random key costs about as much as it is long.  Strings without digits are judged
+by their letter pairs instead, since a text of letters makes any letters cheap to
+compress, and names in capitals dear.  Strings that follow such a string
 with only line breaks and signs between them are judged alike, so a key on many
 lines or a token in several parts is found to its end.
 """
 
 from __future__ import annotations
 
+import math
 import re
+import string
+from collections import Counter
 
 import pyarrow as pa
 import zstandard
@@ -58,6 +63,38 @@ IDENTIFIERS = (
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 1234567890 xxxxxxxxxxxxxxxx 0000000000000000"
 )
 
+#: Ordinary words and names, next to the identifiers, that teach which letters follow each other.
+ORDINARY = """
+and with that this from have which their there about would other could these people should between through another because
+without however government development information different important international knowledge question something
+everything understanding responsibility environment management company keyboard passage author certain
+getValue setName isEmpty hasNext makeFile readLine writeObject parseString formatDate handleRequest buildQuery loadModule
+checkStatus updateRecord deleteUser createIndex listItems addRow removeNode findParent openSocket closeStream sendMessage
+buffer context manager factory provider service controller component interface abstract iterator sequence exception warning
+error timeout callback thread process memory network server client response header payload encoder decoder compiler
+expression operator argument parameter attribute property method object instance array vector matrix column schema database
+transaction wrapped exec ctypes xml http url json ascii unicode
+und der die das nicht eine einen mit auf werden zwischen durch gesellschaft verantwortung wissenschaft geschwindigkeit
+entwicklung bundesregierung versicherung krankenhaus arbeitsplatz wirtschaft zusammenhang beziehung freundschaft verordnung
+rechtsprechung sprache zeitung jahrhundert
+les des une est que pour dans avec sont cette mais comme gouvernement aujourd connaissance toujours quelque plusieurs entre
+pendant environnement changement travail
+los las una por con para del como pero este cuando desarrollo gobierno conocimiento responsabilidad universidad mientras
+siempre trabajo empresa ciudad nuestro
+"""
+DIGIT = re.compile("[0-9]")
+NO_LETTERS = re.compile("[^a-z]+")
+
+
+def pair_costs(words: str, smoothing: float = 4.0) -> dict[tuple[str, str], float]:
+    """Bytes that the second of two letters costs after the first, by the pairs in ``words``; a blank is a word's end."""
+    words = NO_LETTERS.sub(" ", words.lower())
+    letters, pairs = Counter(words), Counter(zip(words, words[1:]))
+    alphabet = " " + string.ascii_lowercase
+    return {(a, b): -math.log2((pairs[a, b] + smoothing * (letters[b] + 1) / (len(words) + len(alphabet)))
+                               / (letters[a] + smoothing)) / 8 for a in alphabet for b in alphabet}
+
+
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
     T.StructField("end", T.LongType()), T.StructField("novelty", T.DoubleType())]))
@@ -68,13 +105,14 @@ class SecretScanner:
 
     ``reach``: characters before a string in which a context word counts.
     ``around``: characters on each side that the string is compressed with.
-    ``min_novelty``: added compressed bytes per character from which a string
-    is reported."""
+    ``min_novelty``: bytes per character, added to the compressed text or by
+    letter pairs, from which a string is reported."""
 
     def __init__(self, reach: int = 48, around: int = 256, min_novelty: float = 0.7):
         self.reach, self.around, self.min_novelty = reach, around, min_novelty
         known = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False)
+        self.costs = pair_costs(IDENTIFIERS + ORDINARY)
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """Bytes that ``text[start:end]`` adds to its compressed surroundings, per character.
@@ -93,6 +131,11 @@ class SecretScanner:
         more = len(self.compressor.compress(surroundings + text[start:end].encode()))
         return max(0, more - len(self.compressor.compress(surroundings))) / (end - start)
 
+    def oddity(self, letters: str) -> float:
+        """Bytes per character that a string without digits costs by its letter pairs; repeated pieces count once."""
+        plain = f" {NO_LETTERS.sub(' ', letters.lower())}"
+        return sum(self.costs[a, b] for _, a, b in set(zip(" " + plain, plain, plain[1:]))) / len(letters)
+
     def scan(self, raw: bytes) -> list[tuple[str, int, int, float]]:
         """(kind, start, end, novelty) by start, then kind; offsets in characters, end exclusive."""
         lower = raw.lower()
@@ -134,13 +177,10 @@ class SecretScanner:
                 at += 1
             if at < len(taken) and taken[at][0] < end:
                 continue
-            string = m[0]
-            if not (any(c.isdigit() for c in string) and any(c.isalpha() for c in string)):
-                continue
             follows = last is not None and BETWEEN.fullmatch(text, last, start)
             if follows or CONTEXT.search(text, max(0, start - self.reach), start):
                 last = end
-                value = self.novelty(text, start, end)
+                value = self.novelty(text, start, end) if DIGIT.search(m[0]) else self.oddity(m[0])
                 if value >= self.min_novelty:
                     yield "novel", start, end, value
 
