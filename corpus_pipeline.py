@@ -5,9 +5,8 @@ with benchmark passages go, secrets are masked, and the sources are mixed to
 their target weights.  Each stage takes the documents that the one before it
 kept; the results are written under the session's shared folder.
 
-Decisions are made by id.  Documents without an id cannot be named in one, so no
-filter drops them.  Rows that share an id share its fate.  Further columns are
-handed on as they are.
+Decisions are made row by row: documents without an id, and those that share
+one, are judged by their own texts.  Further columns are handed on as they are.
 """
 
 from __future__ import annotations
@@ -24,28 +23,43 @@ from sellcast.llm.toxicity import score_toxicity
 from sellcast.session import materialize, work_folder
 
 
+#: Names each row while a stage decides about it.
+ROW = "_corpus_row"
+
+
+def with_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number in each row.  The table is written, since
+    numbers made anew in each reading plan may differ."""
+    path = work_folder(spark, "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below one half; the labels of the data folder teach the model."""
-    toxic = score_toxicity(docs, read(spark, sf_dir, "labels")).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti")
+    docs = with_rows(spark, docs)
+    labels = read(spark, sf_dir, "labels").join(docs.select("doc_id", ROW), "doc_id")
+    toxic = score_toxicity(docs, labels, id_col=ROW).where("predicted = 1").select(ROW)
+    return docs.join(toxic, ROW, "left_anti").drop(ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and one
-    row of it if its id is repeated."""
-    groups = materialize(simhash_groups(docs))
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
-    repeated = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return kept
-    one_each = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(one_each)
+    """The document with the smallest id of each group of near copies; one
+    without an id only if none has one."""
+    docs = with_rows(spark, docs)
+    groups = materialize(simhash_groups(docs, id_col=ROW))
+    several = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = materialize(groups.join(several, "component_id").join(docs.select(ROW, "doc_id"), ROW))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fp", ROW))[ROW].alias("_first")
+    others = members.join(members.groupBy("component_id").agg(first), "component_id").where(F.col(ROW) != F.col("_first"))
+    return docs.join(others.select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    leaks = materialize(benchmark_overlaps(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct())
-    return docs.join(leaks, "doc_id", "left_anti")
+    docs = with_rows(spark, docs)
+    leaks = materialize(benchmark_overlaps(docs, read(spark, sf_dir, "benchmark"), id_col=ROW).select(ROW).distinct())
+    return docs.join(leaks, ROW, "left_anti").drop(ROW)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,13 +69,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated as often as the mixture takes them, numbered by
-    ``copy``, which replaces a column of that name.  Rows that share an id, or
-    have none, are each taken as often as they are on average."""
-    times = F.round(F.avg("copies")).cast("long").alias("_times")
-    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_taken_id")).agg(times).where("_times > 0")
-    return (docs.drop("copy").join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
+    ``copy``, which replaces a column of that name."""
+    docs = with_rows(spark, docs)
+    taken = mix_sources(docs, id_col=ROW, turn_cols=("doc_id", "text")).where("copies > 0") \
+        .select(ROW, F.col("copies").cast("long").alias("_times"))
+    return (docs.drop("copy").join(taken, ROW)
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times"))))
-            .drop("_taken_id", "_times"))
+            .drop(ROW, "_times"))
 
 
 STAGES = [

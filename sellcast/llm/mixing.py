@@ -44,18 +44,21 @@ def source_targets(totals: DataFrame, weights=(5, 2, 1), share: float = 1.5, mos
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights=(5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
+                weights=(5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 17,
+                turn_cols: tuple[str, ...] = ()) -> DataFrame:
     """(id_col, source, size, source_size, target, copies) for every document.
 
     ``size`` counts words between ASCII white space, 0 for a null text.  A
     document is taken ``copies`` times, ``most`` times (rounded up) at most.  The
-    offsets come from ``seed``, so reruns agree.  Null sources are one source;
+    offsets come from ``seed``, so reruns agree.  Documents of one size line up by
+    a hash of ``turn_cols``, or of the id; name columns if ids change between runs.  Null sources are one source;
     a source without words is not taken."""
     sized = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                                    word_count(F.col(text_col)).alias("size")))
+                                    word_count(F.col(text_col)).alias("size"),
+                                    F.xxhash64(*(turn_cols or (id_col,)), F.lit(seed)).alias("turn")))
     totals = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = source_targets(totals, weights, share, most).withColumnRenamed("source", "_source")
-    lined = rank_within(sized, "source", [F.col("size"), F.xxhash64("id", F.lit(seed)), F.col("id")])
+    lined = rank_within(sized, "source", [F.col("size"), F.col("turn"), F.col("id")])
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
     copies = F.floor((F.col("rank") + 1) * each + offset) - F.floor(F.col("rank") * each + offset)

@@ -74,3 +74,26 @@ def test_mixture_repeats_documents(spark, folder):
     assert {r.copy for r in got} == {1, 2} and {r.copies for r in got} == {"clash"}
     assert len({(r.doc_id, r.copy) for r in got if r.doc_id is not None and r.doc_id < 900}) == \
         sum(r.doc_id is not None and r.doc_id < 900 for r in got)
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_their_texts(spark, folder):
+    rng, passage = random.Random(8), spark.read.parquet(f"{folder}/benchmark.parquet").where("item_id = 1").first().text
+    insult, copied, other = " you idiot, you stupid loser", prose(rng, 300), prose(rng, 300)
+    kept = lambda stage, rows: sorted(((str(r.doc_id), r.text) for r in stage(spark, table(spark, rows), folder).collect()
+                                       if r.doc_id is None or r.doc_id >= 400))
+
+    taught = [(i, prose(rng, 30) + (insult if i % 4 == 0 else ""), "a") for i in range(400)]
+    clean = prose(rng, 30)
+    assert kept(pipeline.drop_toxic, taught + [(i, t, "a") for i in (None, 500) for t in (clean, clean + insult)]) == \
+        [("500", clean), ("None", clean)]
+    assert kept(pipeline.drop_near_duplicates, [(None, copied, "a"), (None, copied, "a"), (500, copied, "a"), (500, other, "a")]) == \
+        sorted([("500", copied), ("500", other)])
+    assert kept(pipeline.drop_benchmark_leaks, [(i, t, "a") for i in (None, 500) for t in (clean, f"{clean} {passage}")]) == \
+        [("500", clean), ("None", clean)]
+
+
+def test_sources_meet_their_targets_without_ids(spark, folder):
+    rows = [(None, "w " * 10, s) for s, n in (("a", 300), ("b", 300), ("c", 300)) for _ in range(n)]
+    got = [r.source for r in pipeline.mix(spark, table(spark, rows), folder).collect()]
+    # 1350 documents by weights 5, 2 and 1; a source gives twice its size at most
+    assert [got.count(s) for s in "abc"] == pytest.approx([600, 500, 250], abs=1)
