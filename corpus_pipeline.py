@@ -31,7 +31,7 @@ def with_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with a unique number in each row.  The table is written, since
     numbers made anew in each reading plan may differ."""
     path = work_folder(spark, "rows")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
     return spark.read.parquet(path)
 
 
@@ -47,11 +47,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """The document with the smallest id of each group of near copies; one
     without an id only if none has one."""
     docs = with_rows(spark, docs)
-    groups = materialize(simhash_groups(docs, id_col=ROW))
-    several = groups.groupBy("component_id").count().where("count > 1").select("component_id")
-    members = materialize(groups.join(several, "component_id").join(docs.select(ROW, "doc_id"), ROW))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fp", ROW))[ROW].alias("_first")
-    others = members.join(members.groupBy("component_id").agg(first), "component_id").where(F.col(ROW) != F.col("_first"))
+    members = materialize(simhash_groups(docs, id_col=ROW).join(docs.select(ROW, "doc_id"), ROW))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fp", ROW))[ROW].alias(ROW)
+    others = members.join(members.groupBy("component_id").agg(first).select(ROW), ROW, "left_anti")
     return docs.join(others.select(ROW), ROW, "left_anti").drop(ROW)
 
 
