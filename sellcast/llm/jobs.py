@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from sellcast.llm.common import held_out, read
 from sellcast.llm.decontamination import benchmark_overlaps
 from sellcast.llm.embedding_dedup import embedding_groups
+from sellcast.llm.filter_audit import failure_masks, filter_orders, mask_counts
 from sellcast.llm.language_id import fit_languages, identify_languages
+from sellcast.llm.merkle import digest, fold, manifest
 from sellcast.llm.mixing import mix_sources
 from sellcast.llm.quality import rank_quality
 from sellcast.llm.secret_scan import find_secrets
 from sellcast.llm.simhash import simhash_groups
+from sellcast.llm.topk_search import largest_products
 from sellcast.llm.toxicity import score_toxicity
 from sellcast.llm.url_filter import judge_urls
 from sellcast.llm.warc import read_archives, write_archives
@@ -99,3 +102,26 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash_groups(read(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of all documents, checked against a copy in which every seventh
+    document (by the checksum of its id) has a wrong ``n_chars``."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    copy = F.when(altered, digest("doc_id", "source", "lang", F.col("n_chars").cast("long") + 1, "text"))
+    proved = manifest(read(spark, data_dir, "documents"), claimed=copy)
+    beside = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return (proved.withColumn("folded_root", fold(F.coalesce("claimed", "leaf"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(beside.cast("binary"), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def filter_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of use."""
+    masks = failure_masks(read(spark, data_dir, "documents"))
+    return filter_orders(mask_counts(masks, read(spark, data_dir, "labels")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    return largest_products(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
