@@ -95,9 +95,9 @@ def prove(leaves: DataFrame, fanout: int, height: int, above=None) -> DataFrame:
     ``above(roots)`` may hash the roots (tree, root) further: it returns
     (tree, top, top_proof), and each proof then leads to ``top``, a column of the result."""
     ranked = rank_within(leaves, "tree", [F.col("id").asc_nulls_first(), F.col("leaf")], "position")
-    sizes = leaves.groupBy("tree").agg(F.count("*").alias("leaves"))
+    sizes = materialize(leaves.groupBy(F.col("tree").alias("_tree")).agg(F.count("*").alias("leaves")))
     size, kept = fanout ** height, leaves.columns[1:]
-    ranked = materialize(ranked.join(sizes.withColumnRenamed("tree", "_tree"), F.col("tree") == F.col("_tree"))
+    ranked = materialize(ranked.join(sizes, F.col("tree") == F.col("_tree"))
                          .select("tree", F.floor(F.col("position") / size).alias("part"), "position", "leaves", *kept))
 
     def hashed(part: pa.Table) -> pa.Table:
