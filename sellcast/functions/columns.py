@@ -15,6 +15,11 @@ def as_col(c) -> Column:
     return F.lit(c)
 
 
+def let(value, body) -> Column:
+    """``body(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def clamp_non_negative(c) -> Column:
     """Negative and NaN values become 0; NULL stays NULL.
 

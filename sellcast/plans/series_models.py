@@ -1,4 +1,4 @@
-"""Forecasts of each target series by exponential smoothing, Theta and ARIMA."""
+"""Forecasts and tests of each target series: exponential smoothing, Theta, ARIMA and calibrated quantiles."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sellcast.models.arima import arima_forecasts
 from sellcast.models.smoothing import smoothing_forecasts
-from sellcast.operators import metrics
+from sellcast.operators import calibration, metrics, series_tests as tests
 from sellcast.operators.panel import monthly_panel, restrict_to_targets
 from sellcast.session import materialize, work_folder
 from sellcast.sources import tables
@@ -64,3 +64,14 @@ def ideal_world_arima_score(spark: SparkSession, data_dir: str) -> DataFrame:
     found = arima_forecasts(tables.ideal_panel(spark, data_dir).distinct(), ["seasonal"])
     return metrics.model_scores(found.withColumn("model", F.lit("auto_arima_seasonal")), tables.ideal_actuals(spark, data_dir),
                                 ["auto_arima_seasonal"])
+
+
+def series_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each target's series has a yearly season, and how often it must be differenced."""
+    return tests.series_tests(_panel(spark, data_dir))
+
+
+def calibrated_quantile_forecast(spark: SparkSession, data_dir: str, cutoff: int = 201910) -> DataFrame:
+    """Quantiles 0.1 to 0.9 of the two months after ``cutoff`` for each target still selling, with what was then sold."""
+    panel = materialize(_panel(spark, data_dir))
+    return calibration.with_sales(calibration.calibrated_quantiles(panel, cutoff), panel)

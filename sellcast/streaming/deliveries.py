@@ -70,8 +70,8 @@ def stream_period_totals(spark: SparkSession, feed: str, table: str, totals: str
                          files_per_batch: int | None = None, timeout: float | None = None) -> DataFrame:
     """Keep monthly totals up to date from the feed.
 
-    Each batch appends the totals of its months, taken from the current table,
-    and the latest batch of a month counts.  A month whose rows have all lost
+    Each batch appends the totals of its months, for which it reads only these months
+    of the current table, and the latest batch of a month counts.  A month whose rows have all lost
     their tonnes gets a total without rows, which hides it."""
     def update(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
