@@ -48,13 +48,18 @@ def held_out(doc_id) -> "F.Column":
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def bounded_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:
-    """About ``rows`` rows of ``df`` at most, chosen by a hash of the id so
-    that reruns agree.  Only for fitting models."""
-    total = df.count()
-    if total <= rows:
+def bounded_sample(df: DataFrame, id_col: str, rows: int, group: str | None = None) -> DataFrame:
+    """About ``rows`` rows of ``df`` at most, or of each ``group``, chosen by a
+    hash of the id so that reruns agree.  Only for fitting models."""
+    place = F.pmod(F.xxhash64(F.col(id_col), F.lit(11)), F.lit(1 << 40))
+    if group is None:
+        total = df.count()
+        return df if total <= rows else df.where(place < int((1 << 40) * rows / total))
+    large = df.groupBy(group).count().where(F.col("count") > rows).collect()  # one row per group
+    if not large:
         return df
-    return df.where(F.pmod(F.xxhash64(F.col(id_col), F.lit(11)), F.lit(1_000_000)) < int(1_000_000 * rows / total))
+    limits = F.create_map(*[F.lit(x) for r in large for x in (r[0], int((1 << 40) * rows / r[1]))])
+    return df.where(place < F.coalesce(F.try_element_at(limits, F.col(group)), F.lit(1 << 40)))
 
 
 def struct(**fields) -> T.StructType:

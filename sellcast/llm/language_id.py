@@ -11,12 +11,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sellcast.llm.common import bounded_sample, struct, text_slices
-from sellcast.session import materialize
 
 WORDS = re.compile(r"[^\W\d_]+")
 
@@ -60,7 +59,7 @@ class WordModel:
     def predict(self, text: str) -> tuple[str, float]:
         """(language, probability); undetermined with 0 if there is no letter."""
         words = WORDS.findall(text.lower())
-        if not self.languages or not any(map(str.isalpha, words)):
+        if not self.languages or not any(c.isalpha() for word in words for c in word):
             return UNDETERMINED, 0.0
         total = self.log_odds(Counter(words))
         odds = np.exp(total - total.max())
@@ -69,7 +68,7 @@ class WordModel:
 
 
 def _count_words(batches):
-    for batch in batches:
+    for batch in (part for b in batches for part in text_slices(b, 1)):
         counts: dict[str, Counter] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             counts.setdefault(lang, Counter()).update(WORDS.findall(text.lower()))
@@ -79,12 +78,14 @@ def _count_words(batches):
 
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  sample_rows: int = 6_000, words: int = 60_000, grams: int = 20_000,
+                  sample_rows: int = 2_000, words: int = 30_000, grams: int = 10_000,
                   orders=(5, 4, 3, 2, 1)) -> WordModel:
-    """Count words and n-grams of at most about ``sample_rows`` labelled texts,
-    and keep the ``words`` and, for each order, the ``grams`` most frequent."""
-    rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = bounded_sample(rows, id_col, sample_rows).select(F.col(lang_col).cast("string"), text_col)
+    """Count words and n-grams of labelled texts, at most about ``sample_rows``
+    of each language, and keep each language's most frequent ones: ``words`` words and
+    ``grams`` n-grams of each order.  A rare language thus learns as much from a large
+    corpus as from a small one."""
+    rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).withColumn("_lang", F.col(lang_col).cast("string"))
+    sample = bounded_sample(rows, id_col, sample_rows, "_lang").select("_lang", text_col)
     counts = sample.mapInArrow(_count_words, struct(lang="string", term="string", n="long")) \
         .groupBy("lang", "term").agg(F.sum("n").alias("n"))
     marked = F.concat(F.lit("<"), "term", F.lit(">"))
@@ -95,12 +96,11 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         terms = F.concat(terms, pieces)
     totals = (counts.select("lang", "n", F.explode(terms).alias("t"))
               .groupBy("lang", "t.size", "t.term").agg(F.sum("n").alias("n"))
-              .groupBy("size", "term").agg(F.sum("n").alias("all"), F.collect_list(F.struct("lang", "n")).alias("langs")))
-    totals = materialize(totals)
-    limit = {0: words} | {n: grams for n in orders}
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "term")))
+              .groupBy("size", "term").agg(F.min(F.col("rank") - F.when(F.col("size") == 0, words).otherwise(grams)).alias("over"),
+                                           F.collect_list(F.struct("lang", "n")).alias("langs")))
     table: dict[int, dict[str, np.ndarray]] = {}
-    kept = [r for n, most in limit.items()
-            for r in totals.where(F.col("size") == n).orderBy(F.desc("all"), "term").limit(most).collect()]
+    kept = totals.where("over <= 0").orderBy("size", "term").collect()
     languages = sorted({x["lang"] for r in kept for x in r["langs"]})
     at = {lang: i for i, lang in enumerate(languages)}
     for r in kept:
