@@ -98,7 +98,7 @@ def _distinct_terms(wanted: frozenset | None = None):
     families keeps them from counting apart."""
 
     def run(batches):
-        for b in batches:
+        for b in (part for batch in batches for part in text_slices(batch, 0)):
             rows = []
             for text in b.column(0).to_pylist():
                 words = set(WORDS.findall((text or "").lower()))
@@ -110,11 +110,11 @@ def _distinct_terms(wanted: frozenset | None = None):
     return run
 
 
-def learn_insults(labelled: DataFrame, least: float = 15.0, terms: int = 5000) -> Learned:
+def learn_insults(labelled: DataFrame, least: float = 15.0) -> Learned:
     """Words and word beginnings that speak for a toxic text, from labelled
     ones (_text, _label).  Most texts with such a term are toxic, and the
-    log-likelihood ratio of its counts in both kinds reaches ``least``.  At most
-    the ``terms`` strongest are kept, with their log odds as weights."""
+    log-likelihood ratio of its counts in both kinds reaches ``least``.  All such
+    terms are kept, with their log odds as weights."""
     learned: Learned = {n: {} for n in STEMS}
     totals = {r[0]: r[1] for r in labelled.groupBy("_label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
@@ -129,17 +129,13 @@ def learn_insults(labelled: DataFrame, least: float = 15.0, terms: int = 5000) -
 
     # A term that no clean text holds needs this many toxic ones to reach ``least``.
     enough = least / (-2 * np.log(share))
-    a = {(r[0], r[1]): r[2] for r in families(1).where(F.col("count") >= enough)
-         .orderBy(F.desc("count"), "size", "term").limit(20 * terms).collect()}
+    a = {(r[0], r[1]): r[2] for r in families(1).where(F.col("count") >= enough).collect()}
     b = {(r[0], r[1]): r[2] for r in families(0, frozenset(a)).collect()}
-    found = []
-    for term, n in a.items():
-        m = b.get(term, 0)
+    for (size, term), n in a.items():
+        m = b.get((size, term), 0)
         ratio = 2 * (n * np.log(n / ((n + m) * share)) + (m and m * np.log(m / ((n + m) * (1 - share)))))
         if n > m and ratio >= least:
-            found.append((-ratio, term, float(np.log((n + 0.5) / toxic / ((m + 0.5) / clean)))))
-    for _, (size, term), weight in sorted(found)[:terms]:
-        learned[size][term] = weight
+            learned[size][term] = float(np.log((n + 0.5) / toxic / ((m + 0.5) / clean)))
     return learned
 
 
@@ -151,7 +147,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     Learns from at most about ``sample_rows`` rows of ``labels`` (id_col,
     label_col of 0 or 1); null labels are left out.  If only one label
-    occurs, every score is that label's, and 0 without labels.  Null and empty texts are
+    occurs, every score is that label's, and 0 without labels.  A fifth of the sample
+    only calibrates: neither words nor trees are learned from it.  Null and empty texts are
     scored like a text without any sign of toxicity."""
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
     known = bounded_sample(labels.where(F.col(label_col).isNotNull()), id_col, sample_rows) \
@@ -161,15 +158,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     if share in (None, 0, 1):
         score = F.lit(float(share or 0.0))
         return rows.select(F.col("_id").alias(id_col), score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
-    learned = learn_insults(labelled)
+    apart = F.pmod(F.xxhash64("_id", F.lit(23)), F.lit(5)) == 0
+    learned = learn_insults(labelled.where(~apart))
     x = array_to_vector("x").alias("features")
     fit_on = _features(labelled, learned).join(known, "_id").select("_id", x, F.col("_label").cast("double").alias("label"))
     fit_on = materialize(fit_on.coalesce(4))
+    taught, judged = fit_on.where(~apart), fit_on.where(apart)
+    if taught.select("label").distinct().count() < 2 or judged.select("label").distinct().count() < 2:
+        taught = judged = fit_on  # too few labels to spare any
     model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1, maxBins=64,
-                          cacheNodeIds=False).fit(fit_on)
+                          cacheNodeIds=False).fit(taught)
     vote = vector_to_array("rawPrediction")[1].alias("vote")
     calibration = IsotonicRegression(featuresCol="vote", labelCol="label", predictionCol="score") \
-        .fit(model.transform(fit_on).select("label", vote))
+        .fit(model.transform(judged).select("label", vote))
     votes = model.transform(_features(rows, learned).select("_id", x)).select("_id", vote)
     score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("score")))
     return calibration.transform(votes).select(F.col("_id").alias(id_col), score.alias("score"),
