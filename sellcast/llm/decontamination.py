@@ -24,6 +24,10 @@ from sellcast.llm.common import struct, text_slices
 #: replaced, at least one placement of a mask meets none of the two.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 
+#: The same for texts of five to seven words, which may have one word replaced.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+SHORT = 7
+
 #: Odd multipliers that mix the masked words into one hash.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63],
                np.uint64)
@@ -49,9 +53,9 @@ class SeedTable:
             if len(words) >= len(MASKS[0]):
                 self.items.append((item_id, np.array([self.codes.setdefault(w, len(self.codes) + 1) for w in words])))
         self.hashes, self.places = [], []
-        for mask in MASKS:
+        for mask in MASKS + SHORT_MASKS:
             found = [(h, np.stack([np.full(len(at), i), at])) for i, (_, codes) in enumerate(self.items)
-                     for at, h in [self.masked(codes, mask)]]
+                     if mask in MASKS or len(codes) <= SHORT for at, h in [self.masked(codes, mask)]]
             h = np.concatenate([np.zeros(0, np.uint64), *(x[0] for x in found)])
             places = np.concatenate([np.zeros((2, 0), int), *(x[1] for x in found)], axis=1)
             order = np.argsort(h, kind="stable")
@@ -80,7 +84,9 @@ class SeedTable:
         are gathered in parts, as a phrase repeated on both sides meets often."""
         longest = max((len(c) for _, c in self.items), default=0)
         span, found = len(codes) + longest + 1, [np.zeros(0, np.int64)]
-        for mask, hashes, places in zip(MASKS, self.hashes, self.places):
+        for mask, hashes, places in zip(MASKS + SHORT_MASKS, self.hashes, self.places):
+            if not len(hashes):
+                continue
             at, h = self.masked(codes, mask)
             low = np.searchsorted(hashes, h, "left")
             n = np.searchsorted(hashes, h, "right") - low
@@ -115,7 +121,7 @@ class SeedTable:
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text", window: int = 13,
-                       agreement: float = 0.8, slice_chars: int = 50_000_000) -> DataFrame:
+                       agreement: float = 0.8, slice_chars: int = 10_000_000) -> DataFrame:
     """Documents that hold benchmark passages: one row per document and item
     with (id_col, item_id_col, start_word, overlap_words, equal_words).
 
@@ -127,7 +133,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     Only the hash table of the benchmark goes to every executor.  A benchmark
     with more than ``slice_chars`` characters is cut into slices below that size,
-    with one pass over the documents for each, so the size is always bounded."""
+    with one pass over the documents for each, so the table stays at about 12 bytes for each character of a slice."""
     items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).distinct()
     slices = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // slice_chars) + 1
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
