@@ -49,7 +49,8 @@ BETWEEN = re.compile(r"(?:\\[nrt]|[\W_])*")
 KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----(.*?)(?=-----(?:END|BEGIN)|\Z)", re.DOTALL)
 KEY_HEADER = re.compile(r"(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset): (?:(?!\\[nr]).)*")
 KEY_LINE = re.compile(r"\\[nrt]|([A-Za-z0-9+/=]+)")
-TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]*){1,3}\.[A-Za-z0-9_-]+")
+#: It starts where a run of its characters starts, so that no run is read more than once.
+TOKEN = re.compile(r"(?:(?<![A-Za-z0-9_-])|(?<=\\[nrt]))eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]*){1,3}\.[A-Za-z0-9_-]+")
 
 #: Identifiers and phrases that the compressor knows beforehand.
 IDENTIFIERS = (
@@ -83,6 +84,7 @@ los las una por con para del como pero este cuando desarrollo gobierno conocimie
 siempre trabajo empresa ciudad nuestro
 """
 DIGIT = re.compile("[0-9]")
+WORD_CHARACTER = re.compile("[A-Za-z0-9]")
 NO_LETTERS = re.compile("[^a-z]+")
 
 
@@ -183,6 +185,8 @@ class SecretScanner:
                 value = self.novelty(text, start, end) if DIGIT.search(m[0]) else self.oddity(m[0])
                 if value >= self.min_novelty:
                     yield "novel", start, end, value
+            elif last is not None and WORD_CHARACTER.search(m[0]):
+                last = None  # nothing after this string follows the secret directly
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
