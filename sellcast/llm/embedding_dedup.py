@@ -20,16 +20,26 @@ def _matrix(column) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
-def _verified(queries, vectors, row, node, similarity):
-    """The pairs whose cosine in double precision reaches ``similarity``."""
-    keep = []
-    for i in range(0, len(row), 65536):
-        a, b = queries[row[i:i + 65536]].astype(np.float64), vectors[node[i:i + 65536]].astype(np.float64)
+#: More than single precision can be off.
+ROUNDING = 1e-4
+
+#: Bytes of vectors in one shard, so that a graph fits one value of a row.
+SHARD_BYTES = 200_000_000
+
+
+def _verified(queries, vectors, row, node, near, similarity):
+    """Which pairs have a cosine of ``similarity`` or more in double precision,
+    which only those need whose single-precision cosine ``near`` is close to it."""
+    keep = near > similarity + ROUNDING
+    close = np.flatnonzero(~keep)
+    for i in range(0, len(close), 65536):
+        part = close[i:i + 65536]
+        a, b = queries[row[part]].astype(np.float64), vectors[node[part]].astype(np.float64)
         a /= np.abs(a).max(1, keepdims=True)  # so that squares neither overflow nor vanish
         b /= np.abs(b).max(1, keepdims=True)
         cosine = (a * b).sum(1) / np.sqrt((a * a).sum(1) * (b * b).sum(1))
-        keep.append(cosine >= similarity)
-    return np.concatenate([np.zeros(0, bool), *keep])
+        keep[part] = cosine >= similarity
+    return keep
 
 
 def _stars(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,9 +57,35 @@ def _stars(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return ids, ids[root]
 
 
+class Groups:
+    """The smallest id reachable so far from each query and each node.
+
+    Pairs that are connected already are passed over, so a group of many near
+    copies costs little more than looking at its pairs."""
+
+    def __init__(self, queries: np.ndarray, nodes: np.ndarray):
+        self.ids, self.labels = np.concatenate([queries, nodes]), np.concatenate([queries, nodes])
+        self.n = len(queries)
+
+    def connect(self, row: np.ndarray, at: np.ndarray) -> None:
+        """Join the queries ``row``, in ascending order, with the nodes ``at``."""
+        first = np.r_[True, row[1:] != row[:-1]][:len(row)]
+        for row_, at_ in ((row[first], at[first]), (row, at)):
+            a, b = self.labels[row_], self.labels[at_ + self.n]
+            apart = a != b
+            if apart.any():
+                old, new = _stars(a[apart], b[apart])
+                place = np.minimum(np.searchsorted(old, self.labels), len(old) - 1)
+                self.labels = np.where(old[place] == self.labels, new[place], self.labels)
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        linked = self.ids != self.labels
+        return self.ids[linked], self.labels[linked]
+
+
 def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                      similarity: float = 0.9, recall: float = 0.995, shards: int = 4, shard_rows: int = 100_000,
-                     block_rows: int = 8192) -> DataFrame:
+                     block_rows: int = 32768) -> DataFrame:
     """(id_col, n_links, component_id, kept) for every row.
 
     Two vectors are linked if their cosine is at least ``similarity``;
@@ -59,10 +95,11 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     a null id, link with nothing.  Vectors link only with those of their length.
 
     Equal vectors are one node with a count.  Nodes are dealt to ``shards``
-    shards, more if a shard would pass ``shard_rows``, and every shard answers
+    shards, more if a shard would pass ``shard_rows`` or 200 MB, and every shard answers
     all vectors in blocks of about ``block_rows``.  Each shard widens its beam until an audit
-    against exact comparison reaches ``recall``; found pairs are verified in
-    double precision.  A task returns counts and one row per connected id, not
+    against exact comparison reaches ``recall``, and compares exactly if none does or if
+    a vector has very many near copies; found pairs are verified in
+    double precision.  A task keeps counts and one link per connected id, never all
     pairs, so large groups of near copies stay small."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     usable = (F.col("id").isNotNull() & (F.size("v") > 0) & F.exists("v", lambda x: x != 0) & F.forall(
@@ -70,8 +107,8 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     rows = materialize(rows.withColumn("v", F.when(F.coalesce(usable, F.lit(False)), F.col("v"))))
     nodes = materialize(rows.where("v is not null").groupBy("v").agg(F.min("id").alias("node"),
                                                                      F.count("*").alias("copies")))
-    n = nodes.count()
-    shards, blocks = max(shards, -(-n // shard_rows)), max(1, -(-n // block_rows))
+    n, longest = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(1))).first()
+    shards, blocks = max(shards, -(-n // min(shard_rows, SHARD_BYTES // (8 * longest) + 1))), max(1, -(-n // block_rows))
     own = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(shards))
     first = F.size("v").cast("long") * shards
     sharded = nodes.select((first + own).alias("shard"), "node", "copies", "v")
@@ -90,11 +127,13 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
             graph = Graph.__new__(Graph)
             graph.__dict__.update(state)
             ids, q = queries["node"].to_numpy(), _matrix(queries["v"])
-            row, at = graph.within(q, similarity - 1e-4)
-            keep = (ids[row] != node[at]) & _verified(q, v, row, at, similarity)
-            row, at = row[keep], at[keep]
-            count = np.bincount(row, weights=copies[at], minlength=len(ids)).astype(np.int64)
-            src, dst = _stars(ids[row], node[at])
+            count, groups = np.zeros(len(ids), np.int64), Groups(ids, node)
+            for row, at, near in graph.within(q, similarity - ROUNDING):
+                keep = (ids[row] != node[at]) & _verified(q, v, row, at, near, similarity)
+                row, at = row[keep], at[keep]
+                count += np.bincount(row, weights=copies[at], minlength=len(ids)).astype(np.int64)
+                groups.connect(row, at)
+            src, dst = groups.links()
             links = np.r_[np.zeros(len(src), np.int64), count[count > 0]]
             src, dst = np.r_[src, ids[count > 0]], np.r_[dst, ids[count > 0]]
         return pa.table({"src": src, "dst": dst, "links": links})

@@ -11,6 +11,9 @@ import numpy as np
 #: Queries searched together; bounds the table of visited nodes.
 TOGETHER = 768
 
+#: Similarities computed at a time where queries are compared with all nodes.
+COMPARED = 4_000_000
+
 #: Nodes linked by comparing all of them; later nodes are found by searching.
 FIRST = 1024
 
@@ -30,7 +33,7 @@ class Graph:
         rng = np.random.default_rng(seed)
         level = (-np.log(1 - rng.random(len(vectors))) / np.log(links)).astype(int)
         self.order = np.argsort(-level, kind="stable")
-        self.points, self.width = unit(vectors)[self.order], width
+        self.points, self.width, self.exact = unit(vectors)[self.order], width, False
         sizes = [int((level >= k).sum()) for k in range(level.max(initial=0) + 1)]
         self.layers: list[np.ndarray] = []  # highest first
         for k in range(len(sizes) - 1, -1, -1):
@@ -142,33 +145,39 @@ class Graph:
                 rows, ids, sims, fresh = rows[going], ids[going], sims[going], fresh[going]
         return out_ids, out_sims
 
-    def within(self, vectors: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-        """(query, node) pairs with at least ``similarity``, nodes as positions
-        in the vectors that the graph was built from.  A beam with over a
-        quarter of such nodes is widened until it has fewer, or holds the shard."""
+    def within(self, vectors: np.ndarray, similarity: float):
+        """Yield (query, node, similarity) arrays of all pairs with at least
+        ``similarity``, nodes as positions in the vectors that the graph was built from.
+
+        A beam with over a quarter of such nodes is widened.  Once it would visit
+        about as many nodes as there are, the query is compared with all of them instead."""
         queries = unit(vectors)
-        starts = self._descend(queries)
-        rows, nodes, todo, width = [], [], np.arange(len(queries)), self.width
-        while len(todo):
+        todo, width = np.arange(len(queries)), self.width
+        starts = np.zeros(0, int) if self.exact else self._descend(queries)
+        while len(todo) and not self.exact and width * self.layers[-1].shape[1] < len(self.points):
             again = []
             together = max(1, TOGETHER * 64 // max(64, width))
             for i in range(0, len(todo), together):
                 part = todo[i:i + together]
-                ids, sims = self._beam(queries[part], starts[part], self.layers[-1], min(width, 2 * len(self.points)))
+                ids, sims = self._beam(queries[part], starts[part], self.layers[-1], width)
                 hit = sims >= similarity
-                full = (4 * hit.sum(1) > width) & (width < len(self.points))
+                full = 4 * hit.sum(1) > width
                 again.append(part[full])
                 r, c = np.nonzero(hit & ~full[:, None])
-                rows.append(part[r])
-                nodes.append(self.order[ids[r, c]])
+                yield part[r], self.order[ids[r, c]], sims[r, c]
             todo, width = np.concatenate(again), 2 * width
-        none = np.zeros(0, int)
-        return np.concatenate([none, *rows]), np.concatenate([none, *nodes])
+        together = max(1, COMPARED // max(1, len(self.points)))
+        for i in range(0, len(todo), together):
+            part = todo[i:i + together]
+            sims = queries[part] @ self.points.T
+            r, c = np.nonzero(sims >= similarity)
+            yield part[r], self.order[c], sims[r, c]
 
     def audit(self, similarity: float, recall: float, queries: int = 200, seed: int = 3) -> float:
-        """Widen the beam until searches find a share of ``recall`` of what
-        comparing with every vector finds.  The queries are vectors of the
-        shard, turned away until they are just within ``similarity``."""
+        """Widen the beam until searches find a share of ``recall``, on average over
+        the queries, of what comparing with every vector finds; if no beam does, the
+        graph is left aside and all comparisons become exact.  The queries are vectors of
+        the shard, turned away until they are just within ``similarity``."""
         rng = np.random.default_rng(seed)
         own = self.points[rng.integers(0, len(self.points), queries)].astype(np.float64)
         away = rng.normal(size=own.shape)
@@ -176,9 +185,11 @@ class Graph:
         near = min(1.0, similarity + 0.002)
         away *= np.sqrt(1 - near * near) / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
         turned = near * own + away
-        exact = int((unit(turned) @ self.points.T >= similarity).sum())
+        there = np.concatenate([(unit(turned[i:i + 50]) @ self.points.T >= similarity).sum(1) for i in range(0, queries, 50)])
         while True:
-            share = len(self.within(turned, similarity)[0]) / max(1, exact)
-            if share >= recall or self.width >= len(self.points):
+            found = sum((np.bincount(r, minlength=queries) for r, _, _ in self.within(turned, similarity)), np.zeros(queries))
+            share = float((found[there > 0] / there[there > 0]).mean()) if there.any() else 1.0
+            if share >= recall or self.exact:
                 return share
             self.width *= 2
+            self.exact = self.width * self.layers[-1].shape[1] >= len(self.points)
