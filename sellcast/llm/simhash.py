@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellcast.llm.common import struct
+from sellcast.llm.common import struct, text_slices
 from sellcast.llm.components import connected_components
 from sellcast.session import materialize
 
@@ -61,7 +61,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """(id, fp) per document; ``fp`` holds the 64 bits as a signed long.  A null text counts as empty."""
 
     def run(batches):
-        for b in batches:
+        for b in (part for batch in batches for part in text_slices(batch, 1)):
             fps = [fingerprint(t or b"", shingle_words) for t in b.column(1).cast(pa.binary()).to_pylist()]
             yield pa.record_batch([b.column(0), pa.array(np.array(fps, np.uint64).view(np.int64))], ["id", "fp"])
 

@@ -111,5 +111,5 @@ def test_graph_finds_what_exact_comparison_finds():
     assert graph.audit(0.9, 0.99) >= 0.99
     u = v / np.linalg.norm(v, axis=1, keepdims=True)
     exact = set(zip(*np.nonzero(u @ u.T >= 0.9)))
-    found = set(zip(*graph.within(v, 0.9)))
+    found = {pair for r, c, _ in graph.within(v, 0.9) for pair in zip(r, c)}
     assert len(exact & found) >= 0.99 * len(exact)
