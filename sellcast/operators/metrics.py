@@ -39,25 +39,23 @@ def model_scores(forecasts: DataFrame, actuals: DataFrame, models, missings=("sk
     ``forecasts`` is long, ``(model, product_id, tn)``; ``models`` names the
     models to score.  Each actual is repeated once per model with
     ``explode`` (no join with a model table), left-joined with the
-    forecasts on ``(model, product_id)``, and one grouped aggregate per way
-    of counting missing forecasts scores every model."""
+    forecasts on ``(model, product_id)``, and one grouped aggregate scores every
+    model.  Each model has a row for each way of counting missing forecasts, also
+    if there are no actuals; its scores are then null."""
     models = list(models)
     grid = actuals.select(
         "product_id", "tn_real", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
     joined = grid.join(forecasts.select("model", "product_id", F.col("tn").alias("_fc")),
                        ["model", "product_id"], "left")
-    out = None
-    for missing in missings:
-        tn = F.col("_fc") if missing == "skip" else F.coalesce(F.col("_fc"), F.lit(0.0))
-        err = F.col("tn_real") - tn
-        part = joined.groupBy("model").agg(
-            F.lit(missing).alias("missing"),
-            F.try_divide(F.coalesce(F.sum(F.abs(err)), F.lit(0.0)), F.sum("tn_real")).alias("total_error_rate"),
-            F.sqrt(F.avg(err * err)).alias("rmse"),
-            F.count_if(F.col("_fc").isNull()).cast("bigint").alias("n_missing"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    kinds = F.array(*[F.lit(m) for m in missings])
+    tn = F.when(F.col("missing") == "skip", F.col("_fc")).otherwise(F.coalesce("_fc", F.lit(0.0)))
+    err = F.col("tn_real") - tn
+    scores = joined.withColumn("missing", F.explode(kinds)).groupBy("model", "missing").agg(
+        F.try_divide(F.coalesce(F.sum(F.abs(err)), F.lit(0.0)), F.sum("tn_real")).alias("total_error_rate"),
+        F.sqrt(F.avg(err * err)).alias("rmse"), F.count_if(F.col("_fc").isNull()).alias("n_missing"))
+    wanted = actuals.sparkSession.createDataFrame([(m, k) for m in models for k in missings], "model string, missing string")
+    return wanted.join(scores, ["model", "missing"], "left").select(
+        "model", "missing", "total_error_rate", "rmse", F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing"))
 
 
 def error_summary_sql(forecast_sql: str, actuals_sql: str = "SELECT * FROM actuals", missing: str = "skip") -> str:
