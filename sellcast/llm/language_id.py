@@ -23,17 +23,18 @@ UNDETERMINED = "und"
 
 
 class WordModel:
-    """Log frequencies per language of words (order 0) and n-grams (order n)."""
+    """Log frequencies per language of words (order 0) and n-grams (order n).
 
-    def __init__(self, languages: list[str], counts: dict[int, dict[str, np.ndarray]]):
+    ``counts`` has the terms of each order, and how often each language uses them."""
+
+    def __init__(self, languages: list[str], counts: dict[int, tuple[list[str], np.ndarray]]):
         self.languages = languages
         self.orders = sorted((n for n in counts if n), reverse=True)
         self.rows: dict[int, dict[str, int]] = {}
         self.logs: dict[int, np.ndarray] = {}
-        for order, table in counts.items():
-            seen = np.array(list(table.values()), float).reshape(-1, len(languages)) + 0.1
-            self.rows[order] = {term: i for i, term in enumerate(table)}
-            self.logs[order] = np.log(seen / seen.sum(0))
+        for order, (terms, seen) in counts.items():
+            self.rows[order] = {term: i for i, term in enumerate(terms)}
+            self.logs[order] = np.log((seen + 0.1) / (seen + 0.1).sum(0))
 
     def log_odds(self, counts: Counter) -> np.ndarray:
         """Sum over the words, an unseen one counting with the mean of its n-grams."""
@@ -78,7 +79,7 @@ def _count_words(batches):
 
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  sample_rows: int = 2_000, words: int = 30_000, grams: int = 10_000,
+                  sample_rows: int = 2_000, words: int = 20_000, grams: int = 8_000,
                   orders=(5, 4, 3, 2, 1)) -> WordModel:
     """Count words and n-grams of labelled texts, at most about ``sample_rows``
     of each language, and keep each language's most frequent ones: ``words`` words and
@@ -99,15 +100,15 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
               .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "term")))
               .groupBy("size", "term").agg(F.min(F.col("rank") - F.when(F.col("size") == 0, words).otherwise(grams)).alias("over"),
                                            F.collect_list(F.struct("lang", "n")).alias("langs")))
-    table: dict[int, dict[str, np.ndarray]] = {}
-    kept = totals.where("over <= 0").orderBy("size", "term").collect()
-    languages = sorted({x["lang"] for r in kept for x in r["langs"]})
-    at = {lang: i for i, lang in enumerate(languages)}
-    for r in kept:
-        c = table.setdefault(r["size"], {}).setdefault(r["term"], np.zeros(len(languages)))
-        for x in r["langs"]:
-            c[at[x["lang"]]] = x["n"]
-    return WordModel(languages, table)
+    kept = totals.where("over <= 0").orderBy("size", "term").select("size", "term", "langs.lang", "langs.n").toArrow().combine_chunks()
+    used = kept["lang"].combine_chunks()
+    names = used.flatten().dictionary_encode()
+    order = np.argsort(names.dictionary.to_pylist())
+    counts = np.zeros((len(kept), len(order)))
+    counts[np.repeat(np.arange(len(kept)), used.value_lengths()), np.argsort(order)[names.indices]] = kept["n"].combine_chunks().flatten()
+    size = kept["size"].to_numpy()
+    tables = {n: (kept["term"].take(np.flatnonzero(size == n)).to_pylist(), counts[size == n]) for n in np.unique(size).tolist()}
+    return WordModel([names.dictionary[i].as_py() for i in order], tables)
 
 
 def identify_languages(docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
