@@ -68,15 +68,24 @@ def backtest_naive(panel: DataFrame, cutoffs=(201908, 201910), h: int = 2, seaso
         F.col("_e.forecast").alias("forecast"), F.col("_e.actual").alias("actual"))
 
 
-def select_model(backtest: DataFrame) -> DataFrame:
-    """RMSE, WAPE and counts per model, ranked by RMSE then name."""
+def select_model(backtest: DataFrame, shared: int | None = None) -> DataFrame:
+    """RMSE, WAPE and counts per model, ranked by RMSE then name.
+
+    With ``shared``, the number of models, only rows count that all of them
+    forecast, so that none looks better for leaving out hard series."""
     scored = F.col("forecast").isNotNull()
+    if shared is not None:
+        row = Window.partitionBy("cutoff", "product_id", "step")  # a row per model
+        backtest = backtest.withColumn("_models", F.count("forecast").over(row))
+        missing, scored = ~scored, scored & (F.col("_models") == shared)
+    else:
+        missing = ~scored
     err = F.col("forecast") - F.col("actual")
     agg = backtest.groupBy("model").agg(
         F.sqrt(F.avg(F.when(scored, err * err))).alias("rmse"),
         F.try_divide(F.sum(F.when(scored, F.abs(err))), F.sum(F.when(scored, F.col("actual")))).alias("wape"),
         F.count_if(scored).cast("bigint").alias("n_scored"),
-        F.count_if(~scored).cast("bigint").alias("n_missing"),
+        F.count_if(missing).cast("bigint").alias("n_missing"),
     )
     w = Window.orderBy(F.asc_nulls_last("rmse"), F.asc("model"))  # one row per model
     return agg.withColumn("rank", F.row_number().over(w))
@@ -98,13 +107,17 @@ def best_per_product(backtest: DataFrame, forecasts: DataFrame, otherwise: str =
     return per.select("product_id", best.alias("b")).select("product_id", "b.tn", "b.model", "b.rmse")
 
 
-def complete_cases(backtest: DataFrame, models) -> DataFrame:
-    """Wide ``(cutoff, product_id, step, actual, <model>...)`` rows where every
-    model has a forecast."""
-    models = list(models)
-    wide = backtest.groupBy("cutoff", "product_id", "step").agg(
+def side_by_side(backtest: DataFrame, models) -> DataFrame:
+    """Wide ``(cutoff, product_id, step, actual, <model>...)`` rows."""
+    return backtest.groupBy("cutoff", "product_id", "step").agg(
         F.max("actual").alias("actual"),
         *[F.max(F.when(F.col("model") == m, F.col("forecast"))).alias(m) for m in models])
+
+
+def complete_cases(backtest: DataFrame, models) -> DataFrame:
+    """The rows of :func:`side_by_side` where every model has a forecast."""
+    models = list(models)
+    wide = side_by_side(backtest, models)
     cond = F.lit(True)
     for m in models:
         cond = cond & F.col(m).isNotNull()
@@ -128,6 +141,32 @@ def error_gram(wide: DataFrame, models) -> tuple[np.ndarray, int]:
     return e, int(row["n"])
 
 
+def shared_error_gram(wide: DataFrame, models) -> np.ndarray:
+    """Mean error products of each two models over the rows that both forecast.
+
+    Such rows may be easier than others.  So each mean is set against the squared
+    error that one yardstick model, the one with most forecasts, has on the same rows, and
+    scaled by what it has on all its rows.  Without missing forecasts this is
+    :func:`error_gram` divided by the number of rows."""
+    models = list(models)
+    n = wide.agg(*[F.count(m).alias(m) for m in models]).first()
+    yardstick = F.pow(F.col(min(models, key=lambda m: (-n[m], m))) - F.col("actual"), 2)
+    pairs = [(i, j) for i in range(len(models)) for j in range(i, len(models))]
+    sums = [F.sum(yardstick).alias("all"), F.count(yardstick).alias("n")]
+    for i, j in pairs:
+        errors = (F.col(models[i]) - F.col("actual")) * (F.col(models[j]) - F.col("actual"))
+        both = errors.isNotNull() & yardstick.isNotNull()
+        sums += [F.sum(F.when(both, errors)).alias(f"e_{i}_{j}"), F.sum(F.when(both, yardstick)).alias(f"y_{i}_{j}"),
+                 F.count_if(both).alias(f"n_{i}_{j}")]
+    row = wide.agg(*sums).first()
+    gram = np.full((len(models), len(models)), np.inf)  # models that share no row do not blend
+    for i, j in pairs:
+        e, y, shared = (row[f"{name}_{i}_{j}"] for name in "eyn")
+        if shared:
+            gram[i, j] = gram[j, i] = e / y * row["all"] / row["n"] if y else e / shared
+    return gram
+
+
 def greedy_selection(e: np.ndarray, n: int, models, rounds: int = 100) -> tuple[list[int], float | None]:
     """Forward selection with replacement on the error Gram matrix: each round
     adds the model whose inclusion gives the smallest RMSE of the mean
@@ -143,11 +182,14 @@ def greedy_selection(e: np.ndarray, n: int, models, rounds: int = 100) -> tuple[
             trial = counts.copy()
             trial[i] += 1
             a = trial / trial.sum()
-            val = float(a @ e @ a)
+            used = a > 0
+            val = float(a[used] @ e[np.ix_(used, used)] @ a[used])
             if val < best_val:
                 best, best_val = i, val
+        if best is None:
+            return [0] * len(models), None
         counts[best] += 1
-    a = counts / counts.sum()
+    e, a = np.where(np.isfinite(e), e, 0.0), counts / counts.sum()
     return [int(c) for c in counts], math.sqrt(max(float(a @ e @ a), 0.0) / n)
 
 
@@ -158,6 +200,25 @@ WEIGHTS_SCHEMA = T.StructType([
 ])
 
 
+def weighted_mean(weights: dict[str, float]):
+    """Weighted mean of the model columns that have a forecast and a positive weight; NULL when none has."""
+    used = {m: w for m, w in weights.items() if w > 0}
+    total = sum((F.coalesce(F.col(m) * w, F.lit(0.0)) for m, w in used.items()), F.lit(0.0))
+    share = sum((F.when(F.col(m).isNotNull(), w).otherwise(0.0) for m, w in used.items()), F.lit(0.0))
+    return F.when(share > 0, total / share)
+
+
+def shared_ensemble_weights(backtest: DataFrame, models, rounds: int = 100) -> DataFrame:
+    """Like :func:`ensemble_weights`, but rows count although some models have
+    no forecast there, as for young and intermittent series."""
+    models = list(models)
+    wide = materialize(side_by_side(backtest, models))
+    counts, _ = greedy_selection(shared_error_gram(wide, models), 1, models, rounds)
+    weights = {m: c / rounds for m, c in zip(models, counts)}
+    final = wide.select(F.sqrt(F.avg(F.pow(weighted_mean(weights) - F.col("actual"), 2)))).first()[0]
+    return backtest.sparkSession.createDataFrame([(m, weights[m], final) for m in models], WEIGHTS_SCHEMA)
+
+
 def ensemble_weights(backtest: DataFrame, models=NAIVE_MODELS, rounds: int = 100) -> DataFrame:
     """Selection weights per model (counts / rounds) and the ensemble RMSE.
 
@@ -176,13 +237,7 @@ def ensemble_weights(backtest: DataFrame, models=NAIVE_MODELS, rounds: int = 100
 def blend_forecasts(wide_forecasts: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Weighted mean of the model columns that have a forecast and a positive
     weight; NULL when none has."""
-    num = F.lit(0.0)
-    den = F.lit(0.0)
-    for m, w in weights.items():
-        if w > 0:
-            num = num + F.coalesce(F.col(m) * F.lit(w), F.lit(0.0))
-            den = den + F.when(F.col(m).isNotNull(), F.lit(w)).otherwise(0.0)
-    return wide_forecasts.select("product_id", F.when(den > 0, num / den).alias("tn"))
+    return wide_forecasts.select("product_id", weighted_mean(weights).alias("tn"))
 
 
 BASELINE_MODELS = ("naive_last", "naive_mean", "naive_seasonal", "seasonal_naive", "random_walk_drift")

@@ -46,9 +46,10 @@ def auto_arima_nonseasonal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arima_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target's seasonal ARIMA forecast, else the one without seasonal
-    terms; ``model`` says which, null if the target has too few months or none."""
+    terms; ``model`` says which, null if the target has no sales.  Under seven months
+    repeat their last value."""
     targets = tables.targets(spark, data_dir).select("product_id").distinct()
-    return targets.join(arima_forecasts(_panel(spark, data_dir)), "product_id", "left")
+    return targets.join(arima_forecasts(_panel(spark, data_dir), any_length=True), "product_id", "left")
 
 
 def arima_submission(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sellcast.models.smoothing import smoothing_forecasts
 from sellcast.models.tabular import tabular_forecasts
-from sellcast.operators import metrics, selection
+from sellcast.operators import metrics, naive, selection
 from sellcast.plans import multi_model
 from sellcast.sources import tables
 
@@ -98,3 +98,71 @@ def test_every_forecast_product_has_quantiles(spark):
     assert {r.product_id for r in run.quantiles().where("step = 2 and q50 is not null").collect()} == submitted == {1, 2, 3}
     ranking = run.ranking().collect()
     assert {"ensemble", "theta", "auto_ets", "naive_last"} <= {r.model for r in ranking}
+
+
+def test_growing_season_needs_factors(spark):
+    """A season that grows with its level is met by factors, and white noise gets none."""
+    rng = np.random.default_rng(7)
+    peaks = 1 + 0.6 * (np.arange(38) % 12 == 11) + 0.3 * (np.arange(38) % 12 == 1)
+    grown = {k: (20 + k + 3 * np.arange(38)) * peaks * np.exp(0.02 * rng.normal(size=38)) for k in range(20)}
+    noise = {100 + k: 50 + 5 * rng.normal(size=38) for k in range(20)}
+    found = smoothing_forecasts(panel_of(spark, {k: y[:36] for k, y in (grown | noise).items()})).where("step = 2").collect()
+    ets, theta = ({r.product_id: r for r in found if r.model == m} for m in ("auto_ets", "theta"))
+    assert np.mean([ets[k].spec.endswith("M") for k in grown]) > 0.8
+    for forecasts in (ets, theta):
+        assert np.mean([abs(forecasts[k].tn / grown[k][37] - 1) for k in grown]) < 0.08
+    assert np.mean(["season" in theta[k].spec for k in grown]) > 0.8
+    assert np.mean(["season" in theta[k].spec for k in noise]) < 0.2
+
+
+def test_trees_beat_the_mean_on_known_series(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    panel, models = tables.ideal_panel(spark, data_dir).distinct(), ["direct_tabular", "recursive_tabular", "naive_mean"]
+    trees = tabular_forecasts(panel, [201912], 2).where("step = 2").select("model", "product_id", "tn")
+    mean = naive.naive_mean(panel).selectExpr("'naive_mean' AS model", "product_id", "tn")
+    scores = {r.model: r.total_error_rate for r in metrics.model_scores(trees.unionByName(mean), tables.ideal_actuals(spark, data_dir),
+                                                                        models, ("zero",)).collect()}
+    assert max(scores["direct_tabular"], scores["recursive_tabular"]) < scores["naive_mean"], scores
+
+
+def test_scores_name_every_model_without_actuals(spark):
+    none = spark.createDataFrame([], "product_id bigint, tn_real double")
+    fc = spark.createDataFrame([("a", 1, 2.0)], "model string, product_id bigint, tn double")
+    got = sorted(map(tuple, metrics.model_scores(fc, none, ["a", "b"]).collect()))
+    assert got == [(m, k, None, None, 0) for m in "ab" for k in ("skip", "zero")]
+
+
+def test_weights_count_series_that_some_models_skip(spark):
+    """Without gaps the weights are those of the complete cases; with gaps the skipped series still tell models apart."""
+    rng = np.random.default_rng(8)
+    rows = [(m, 201908, p, 1, 201909, float(y + e), float(y)) for p, y in enumerate(rng.uniform(10, 90, 300))
+            for m, e in zip("abc", rng.normal(size=3) * [3, 4, 9])]
+    schema = "model string, cutoff int, product_id long, step int, periodo int, forecast double, actual double"
+    full = spark.createDataFrame(rows, schema)
+    same = [{r.model: r.weight for r in f(full, list("abc")).collect()}
+            for f in (selection.ensemble_weights, selection.shared_ensemble_weights)]
+    assert same[0] == same[1]
+    # Model c forecasts only the 100 easy series, where all models are good; elsewhere a is far off.
+    hard = full.withColumn("forecast", F.when(F.col("product_id") < 100, F.col("actual") + (F.col("forecast") - F.col("actual")) / 50)
+                           .when(F.col("model") == "a", F.col("forecast") + 40).when(F.col("model") == "b", F.col("forecast")))
+    weights = {r.model: r.weight for r in selection.shared_ensemble_weights(hard, list("abc")).collect()}
+    assert weights["b"] > weights["a"]
+    ranking = {r.model: r for r in selection.select_model(hard, 3).collect()}
+    assert {r.n_scored for r in ranking.values()} == {100} and ranking["c"].n_missing == 200
+
+
+def test_runs_on_one_panel_share_their_forecasts(spark, tmp_path, monkeypatch):
+    calls, fit = [], multi_model.all_forecasts
+    monkeypatch.setattr(multi_model, "all_forecasts", lambda *a, **k: calls.append(1) or fit(*a, **k))
+    panel = panel_of(spark, {k: [20 + k + t % 12 for t in range(36)] for k in range(8)})
+    first, again, other = (multi_model.MultiModelRun(spark, p, 10, trees=False, saved=str(tmp_path)).submission()
+                           for p in (panel, panel.orderBy("periodo"), panel.where("product_id > 0")))
+    assert len(calls) == 2 and sorted(first.collect()) == sorted(again.collect()) and other.count() == 7
+
+
+def test_quantiles_hold_february(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    run = multi_model.MultiModelRun(spark, multi_model._panel(spark, data_dir), trees=False)
+    february = run.quantiles().where("step = 2").join(tables.actuals(spark, data_dir), "product_id")
+    share = february.agg(F.avg(F.col("tn_real").between(F.col("q10"), F.col("q90")).cast("int"))).first()[0]
+    assert 0.7 < share < 0.9, share

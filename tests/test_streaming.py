@@ -93,3 +93,26 @@ def test_repeated_and_split_upserts_equal_one_merge(spark, feed, tmp_path):
     for got in (read_current(spark, path), compact(spark, path, str(tmp_path / "compacted"))):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert read_current(spark, str(tmp_path / "nothing")).isEmpty()
+
+
+def test_a_batch_reads_only_its_own_months(spark, tmp_path):
+    """Files of other months are made unreadable, and a delivery for January still goes through."""
+    feed, paths = str(tmp_path / "feed"), [str(tmp_path / x) for x in ("current", "totals", "checkpoint")]
+
+    def deliver(rows):
+        _batch(spark, rows).coalesce(1).write.mode("append").parquet(feed)
+        return {r.periodo: r.tn for r in deliveries.stream_period_totals(spark, feed, *paths).collect()}
+
+    assert deliver([(201901, 1, 10, 5.0, JAN_END), (201902, 1, 10, 4.0, JAN_END)]) == {201901: 5.0, 201902: 4.0}
+    february = [os.path.join(folder, f) for folder, _, files in os.walk(paths[0]) for f in files
+                if "periodo=201902" in folder and f.endswith(".parquet") and not f.startswith(".")]
+    assert february
+    for path in february:
+        with open(path, "wb") as file:
+            file.write(b"corrupted on purpose for this test")
+        checksum = os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc")
+        with open(checksum, "wb") as file:
+            file.write(b"crc")
+    assert deliver([(201901, 1, 10, 8.0, JAN_END + dt.timedelta(days=9))]) == {201901: 8.0, 201902: 4.0}
+    with pytest.raises(Exception):
+        read_current(spark, paths[0], [201902]).collect()
