@@ -33,13 +33,14 @@ def _matrix(column, width: int) -> np.ndarray:
 
 
 def row_influence(train: DataFrame, holdout: DataFrame, features: list[str], label: str, key: str = "product_id",
-                  parts: int = 32) -> DataFrame:
+                  parts: int | None = None) -> DataFrame:
     """(key, rmse_without, rmse_all) for every row of ``train``: the holdout
     error of the fit without that row, and of the fit on all rows.
 
     An error is null if its fit has fewer rows than terms or dependent columns,
-    or if ``holdout`` is empty.  ``parts`` groups of rows are worked on in
-    parallel; one small factor of each reaches the driver."""
+    or if ``holdout`` is empty.  ``parts`` groups of rows, by default one for 500
+    rows, are worked on in parallel; one small factor of each reaches the driver."""
+    parts = parts or max(8, -(-train.count() // 500))
     width = len(features) + 2
     row = F.array(F.lit(1.0), *[F.col(c).cast("double") for c in (*features, label)]).alias("x")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sellcast.functions.noise import lognormal_noise as _noise
 from sellcast.models import influence, regression
+from sellcast.models.cohort import best_cohort
 from sellcast.operators import explore, features, metrics, naive, selection
 from sellcast.operators.features import calendar_lag_features_sql, lag_features_sql, training_set_sql
 from sellcast.operators.panel import TARGET_PANEL_SQL, monthly_panel, target_panel
@@ -66,12 +67,20 @@ def regression_summary(spark: SparkSession, data_dir: str, cohort=None) -> DataF
     return regression.ols_summary(training_set(spark, data_dir, cohort), FEATURES)
 
 
-def training_product_influence(spark: SparkSession, data_dir: str, cohort=None, holdout: int = 201910) -> DataFrame:
-    """Per training product, the error on a later month of the regression fitted without it."""
+def _training_and_holdout(spark: SparkSession, data_dir: str, cohort, holdout: int) -> tuple[DataFrame, DataFrame]:
     lags = materialize(features.lag_features(_target_panel(spark, data_dir)))
     train = features.training_rows(lags, _cohort(spark, data_dir, cohort), TRAIN_PERIOD)
-    later = lags.where((F.col("periodo") == holdout) & F.col("tn_11").isNotNull() & F.col("clase").isNotNull())
-    return influence.row_influence(train, later, FEATURES, "clase")
+    return train, lags.where((F.col("periodo") == holdout) & F.col("tn_11").isNotNull() & F.col("clase").isNotNull())
+
+
+def training_product_influence(spark: SparkSession, data_dir: str, cohort=None, holdout: int = 201910) -> DataFrame:
+    """Per training product, the error on a later month of the regression fitted without it."""
+    return influence.row_influence(*_training_and_holdout(spark, data_dir, cohort, holdout), FEATURES, "clase")
+
+
+def training_cohort_search(spark: SparkSession, data_dir: str, cohort=None, holdout: int = 201910) -> DataFrame:
+    """The training products with which the regression forecasts a later month best."""
+    return best_cohort(*_training_and_holdout(spark, data_dir, cohort, holdout), FEATURES, "clase")
 
 
 def ols_predict(spark: SparkSession, data_dir: str, cohort=None) -> DataFrame:

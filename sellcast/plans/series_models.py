@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellcast.models import clusters
 from sellcast.models.arima import arima_forecasts
 from sellcast.models.smoothing import smoothing_forecasts
 from sellcast.operators import calibration, metrics, series_tests as tests
@@ -76,3 +77,8 @@ def calibrated_quantile_forecast(spark: SparkSession, data_dir: str, cutoff: int
     """Quantiles 0.1 to 0.9 of the two months after ``cutoff`` for each target still selling, with what was then sold."""
     panel = materialize(_panel(spark, data_dir))
     return calibration.with_sales(calibration.calibrated_quantiles(panel, cutoff), panel)
+
+
+def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight groups of products whose 2019 sales took a similar course over the year."""
+    return clusters.product_clusters(monthly_panel(tables.sell_in(spark, data_dir)))
