@@ -23,8 +23,8 @@ def _matrix(column) -> np.ndarray:
 #: More than single precision can be off.
 ROUNDING = 1e-4
 
-#: Bytes of vectors in one shard, so that a graph fits one value of a row.
-SHARD_BYTES = 200_000_000
+#: Bytes of vectors in one shard.  Every task holds a graph, and each executor runs several.
+SHARD_BYTES = 50_000_000
 
 
 def _verified(queries, vectors, row, node, near, similarity):
@@ -85,7 +85,7 @@ class Groups:
 
 def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                      similarity: float = 0.9, recall: float = 0.995, shards: int = 4, shard_rows: int = 100_000,
-                     block_rows: int = 32768) -> DataFrame:
+                     block_rows: int = 65536) -> DataFrame:
     """(id_col, n_links, component_id, kept) for every row.
 
     Two vectors are linked if their cosine is at least ``similarity``;
@@ -95,20 +95,23 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     a null id, link with nothing.  Vectors link only with those of their length.
 
     Equal vectors are one node with a count.  Nodes are dealt to ``shards``
-    shards, more if a shard would pass ``shard_rows`` or 200 MB, and every shard answers
+    shards, more if a shard would pass ``shard_rows`` or 50 MB, and every shard answers
     all vectors in blocks of about ``block_rows``.  Each shard widens its beam until an audit
     against exact comparison reaches ``recall``, and compares exactly if none does or if
     a vector has very many near copies; found pairs are verified in
     double precision.  A task keeps counts and one link per connected id, never all
     pairs, so large groups of near copies stay small."""
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+    single = vectors.select(vector_col).dtypes[0][1] == "array<float>"  # half the bytes, and just as exact
+    width = 4 if single else 8
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"),
+                          F.col(vector_col).cast("array<float>" if single else "array<double>").alias("v"))
     usable = (F.col("id").isNotNull() & (F.size("v") > 0) & F.exists("v", lambda x: x != 0) & F.forall(
         "v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     rows = materialize(rows.withColumn("v", F.when(F.coalesce(usable, F.lit(False)), F.col("v"))))
     nodes = materialize(rows.where("v is not null").groupBy("v").agg(F.min("id").alias("node"),
                                                                      F.count("*").alias("copies")))
     n, longest = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(1))).first()
-    shards, blocks = max(shards, -(-n // min(shard_rows, SHARD_BYTES // (8 * longest) + 1))), max(1, -(-n // block_rows))
+    shards, blocks = max(shards, -(-n // min(shard_rows, SHARD_BYTES // (width * longest) + 1))), max(1, -(-n // block_rows))
     own = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(shards))
     first = F.size("v").cast("long") * shards
     sharded = nodes.select((first + own).alias("shard"), "node", "copies", "v")
@@ -117,15 +120,14 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         v = _matrix(table["v"])
         graph = Graph(v)
         graph.audit(similarity, recall)
-        kept = pickle.dumps((graph.__dict__, v, table["node"].to_numpy(), table["copies"].to_numpy()), protocol=5)
+        kept = pickle.dumps((graph.packed(), v, table["node"].to_numpy(), table["copies"].to_numpy()), protocol=5)
         return pa.table({"shard": table["shard"][:1], "graph": pa.array([kept], pa.binary())})
 
     def search(queries: pa.Table, graphs: pa.Table) -> pa.Table:
         src, dst, links = (np.zeros(0, np.int64),) * 3
         if len(queries) and len(graphs):
-            state, v, node, copies = pickle.loads(graphs["graph"][0].as_py())
-            graph = Graph.__new__(Graph)
-            graph.__dict__.update(state)
+            packed, v, node, copies = pickle.loads(graphs["graph"][0].as_buffer())
+            graph = Graph.unpacked(packed, v)
             ids, q = queries["node"].to_numpy(), _matrix(queries["v"])
             count, groups = np.zeros(len(ids), np.int64), Groups(ids, node)
             for row, at, near in graph.within(q, similarity - ROUNDING):

@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Queries searched together; bounds the table of visited nodes.
-TOGETHER = 768
+TOGETHER = 256
 
 #: Similarities computed at a time where queries are compared with all nodes.
 COMPARED = 4_000_000
@@ -20,9 +20,12 @@ FIRST = 1024
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1, in single precision for searching."""
-    v = vectors.astype(np.float64)
-    v /= np.abs(v).max(1, keepdims=True)
-    return (v / np.linalg.norm(v, axis=1, keepdims=True)).astype(np.float32)
+    out = np.empty(vectors.shape, np.float32)
+    for i in range(0, len(vectors), 8192):  # only a part is held in double precision
+        v = vectors[i:i + 8192].astype(np.float64)
+        v /= np.abs(v).max(1, keepdims=True)
+        out[i:i + 8192] = v / np.linalg.norm(v, axis=1, keepdims=True)
+    return out
 
 
 class Graph:
@@ -39,6 +42,16 @@ class Graph:
         for k in range(len(sizes) - 1, -1, -1):
             self._add_layer(sizes[k], links * (1 + (k == 0)), build_width)
 
+    def packed(self) -> dict:
+        """The graph without its points, which follow from the vectors."""
+        return {k: x for k, x in self.__dict__.items() if k != "points"}
+
+    @classmethod
+    def unpacked(cls, packed: dict, vectors: np.ndarray) -> "Graph":
+        graph = cls.__new__(cls)
+        graph.__dict__.update(packed, points=unit(vectors)[packed["order"]])
+        return graph
+
     def _add_layer(self, size: int, links: int, width: int) -> None:
         layer = np.full((size, links), -1, np.int32)
         done = 0
@@ -46,10 +59,13 @@ class Graph:
             new = np.arange(done, min(size, done + max(FIRST, min(done, 4 * FIRST))) if done else min(size, FIRST))
             own = self.points[new]
             k = min(len(new), width)
-            sims = own @ own.T
-            np.fill_diagonal(sims, -np.inf)
-            near = np.argpartition(-sims, k - 1, axis=1)[:, :k]
-            ids, sims = new[near], np.take_along_axis(sims, near, 1)
+            near, sims = np.empty((len(new), k), np.int64), np.empty((len(new), k), np.float32)
+            for i in range(0, len(new), TOGETHER):
+                part = own[i:i + TOGETHER] @ own.T
+                part[np.arange(len(part)), np.arange(i, i + len(part))] = -np.inf
+                near[i:i + TOGETHER] = np.argpartition(-part, k - 1, axis=1)[:, :k]
+                sims[i:i + TOGETHER] = np.take_along_axis(part, near[i:i + TOGETHER], 1)
+            ids = new[near]
             if done:
                 starts = self._descend(own)
                 starts = np.where(starts < done, starts, 0)

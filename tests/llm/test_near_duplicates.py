@@ -1,5 +1,6 @@
 """Groups of near copies against comparing everything with everything."""
 
+import pickle
 import random
 
 import numpy as np
@@ -113,3 +114,13 @@ def test_graph_finds_what_exact_comparison_finds():
     exact = set(zip(*np.nonzero(u @ u.T >= 0.9)))
     found = {pair for r, c, _ in graph.within(v, 0.9) for pair in zip(r, c)}
     assert len(exact & found) >= 0.99 * len(exact)
+
+
+def test_packed_graph_is_small_and_answers_alike():
+    """Tasks hold packed graphs, so these keep no second copy of the vectors."""
+    v = np.random.default_rng(8).normal(size=(3000, 64)).astype(np.float32)
+    graph = Graph(v)
+    packed = pickle.loads(pickle.dumps(graph.packed()))
+    assert len(pickle.dumps(packed)) < v.nbytes
+    a, b = ([np.concatenate(x) for x in zip(*g.within(v[:200], 0.3))] for g in (graph, Graph.unpacked(packed, v)))
+    assert len(a[0]) > 200 and all((x == y).all() for x, y in zip(a, b))
