@@ -42,6 +42,15 @@ def test_smoothing_known_answers(smoothed, model):
     assert (smoothed[model, 8].tn, smoothed[model, 8].status) == (None, "too_short")
 
 
+def test_forms_do_not_multiply_the_rows(spark, smoothed):
+    """Series of all lengths are fitted side by side, each row staying one row, with the results of fitting one alone."""
+    table = smoothing_forecasts(panel_of(spark, {5: WAVE}))
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode(array(struct" not in plan.replace("[", "(") and plan.count("MapInArrow") == 2
+    for r in table.where("step = 2").collect():
+        assert (r.tn, r.spec) == (pytest.approx(smoothed[r.model, 5].tn), smoothed[r.model, 5].spec)
+
+
 def test_smoothing_on_known_series(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     fc = smoothing_forecasts(tables.ideal_panel(spark, data_dir).distinct()).where("step = 2")
