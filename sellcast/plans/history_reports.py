@@ -21,6 +21,9 @@ LEAST_TOTAL = 1e-9
 #: Days after the end of a month at which its total is looked at.
 KNOWN_AFTER = (15, 90, 180, 365)
 
+#: Deliveries that one task merges; bounds its memory.
+ROWS_TOGETHER = 250_000
+
 
 def _ratio(part, whole):
     return F.when(F.col(whole) > LEAST_TOTAL, F.col(part) / F.col(whole))
@@ -74,8 +77,12 @@ def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's final total was known 15 to 365 days after its end.
 
     Every key is merged once: the version that held at each of these times is the
-    latest one loaded before it."""
-    rows = valid_rows(tables.sell_in(spark, data_dir)).groupBy(*KEYS, "loaded_at").agg(F.max("tn").alias("tn"))
+    latest one loaded before it.  All versions of a key meet in one task, and the
+    number of tasks follows the number of deliveries."""
+    sell_in = tables.sell_in(spark, data_dir)
+    tasks = sell_in.count() // ROWS_TOGETHER + 1
+    rows = valid_rows(sell_in).select(*KEYS, "loaded_at", "tn").repartition(tasks, *KEYS) \
+        .groupBy(*KEYS, "loaded_at").agg(F.max("tn").alias("tn"))
     end = month_end_instant("periodo")
     known = [F.max_by("tn", F.when(F.col("loaded_at") < end + F.expr(f"INTERVAL {d} DAYS"), F.col("loaded_at"))).alias(f"known_{d}")
              for d in KNOWN_AFTER]
