@@ -116,3 +116,11 @@ def test_a_batch_reads_only_its_own_months(spark, tmp_path):
     assert deliver([(201901, 1, 10, 8.0, JAN_END + dt.timedelta(days=9))]) == {201901: 8.0, 201902: 4.0}
     with pytest.raises(Exception):
         read_current(spark, paths[0], [201902]).collect()
+
+
+def test_deliveries_are_merged_in_one_shuffle(spark):
+    rows = _batch(spark, [(201901, 1, 10, 5.0, JAN_END), (201901, 1, 10, 8.0, JAN_END), (201901, 1, 10, None, JAN_END + dt.timedelta(days=1)),
+                          (201901, 2, 10, None, JAN_END), (201901, 2, 10, 3.0, JAN_END)])
+    merged = current_sell_in(rows)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.customer_id, r.tn) for r in merged.collect()) == [(1, None), (2, 3.0)]
