@@ -78,7 +78,7 @@ def stream_period_totals(spark: SparkSession, feed: str, table: str, totals: str
         touched = batch.where(is_valid_period("periodo")).select("periodo").distinct()
         months = [r[0] for r in touched.collect()]  # at most the months of the history
         upsert_current(s, table, batch)
-        fresh = touched.join(totals_of(read_current(s, table, months)), "periodo", "left")
+        fresh = touched.join(totals_of(read_current(s, table, months, ["tn"])), "periodo", "left")
         (fresh.select(F.lit(batch_id).cast("long").alias("batch"), "periodo", "tn", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
                       "last_loaded_at").write.mode("append").parquet(totals))
 

@@ -124,3 +124,13 @@ def test_deliveries_are_merged_in_one_shuffle(spark):
     merged = current_sell_in(rows)
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted((r.customer_id, r.tn) for r in merged.collect()) == [(1, None), (2, 3.0)]
+
+
+def test_totals_read_only_tonnes(spark, tmp_path, monkeypatch):
+    """Requested amounts and plans stay out of the merge behind the totals."""
+    read, seen = deliveries.totals_of, []
+    monkeypatch.setattr(deliveries, "totals_of", lambda rows: seen.append(set(rows.columns)) or read(rows))
+    feed, *paths = (str(tmp_path / x) for x in ("feed", "current", "totals", "checkpoint"))
+    _batch(spark, [(201901, 1, 10, 5.0, JAN_END)]).write.parquet(feed)
+    assert [r.tn for r in deliveries.stream_period_totals(spark, feed, *paths).collect()] == [5.0]
+    assert seen == [{"periodo", "customer_id", "product_id", "tn", "loaded_at"}]
