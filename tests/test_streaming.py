@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sellcast.operators.current import current_sell_in
+from sellcast.operators.current import current_sell_in, newest_versions
 from sellcast.sources.keyed_table import compact, read_current, upsert_current
 from sellcast.sources.tables import SELL_IN_SCHEMA
 from sellcast.streaming import deliveries
@@ -121,9 +121,10 @@ def test_a_batch_reads_only_its_own_months(spark, tmp_path):
 def test_deliveries_are_merged_in_one_shuffle(spark):
     rows = _batch(spark, [(201901, 1, 10, 5.0, JAN_END), (201901, 1, 10, 8.0, JAN_END), (201901, 1, 10, None, JAN_END + dt.timedelta(days=1)),
                           (201901, 2, 10, None, JAN_END), (201901, 2, 10, 3.0, JAN_END)])
-    merged = current_sell_in(rows)
+    merged = newest_versions(rows)
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted((r.customer_id, r.tn) for r in merged.collect()) == [(1, None), (2, 3.0)]
+    assert merged.columns == current_sell_in(rows).columns and sorted(merged.collect(), key=str) == sorted(current_sell_in(rows).collect(), key=str)
 
 
 def test_totals_read_only_tonnes(spark, tmp_path, monkeypatch):
