@@ -1,10 +1,11 @@
 """Smoothing, Theta and tree models: known answers, units, gaps, leakage and quantiles."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sellcast.models.smoothing import smoothing_forecasts
+from sellcast.models.smoothing import _Series, smoothing_forecasts
 from sellcast.models.tabular import tabular_forecasts
 from sellcast.operators import metrics, naive, selection
 from sellcast.plans import multi_model
@@ -175,3 +176,13 @@ def test_quantiles_hold_february(spark, data_root):
     february = run.quantiles().where("step = 2").join(tables.actuals(spark, data_dir), "product_id")
     share = february.agg(F.avg(F.col("tn_real").between(F.col("q10"), F.col("q90")).cast("int"))).first()[0]
     assert 0.7 < share < 0.9, share
+
+
+def test_seasons_of_many_series_are_tested_together():
+    """A yearly wave, a constant series, a wave every three months, and a yearly wave that is too short."""
+    wave = [1 + 0.5 * (t % 12 == 11) for t in range(36)]
+    y = [wave, [1.0] * 36, [1 + 0.5 * (t % 3 == 0) for t in range(36)], wave[:20]]
+    numbers = {name: [value] * len(y) for name, value in
+               {"n": 36, "scale": 1.0, "slope": 0.0, "start": 1.0, "yearly": 0.0, "base": 1.0}.items()}
+    table = pa.table({"y": y, **numbers, "season": [[0.0] * 12] * len(y), "factors": [[1.0] * 12] * len(y)})
+    assert _Series(table).repeats()[:, 0].tolist() == [True, False, False, False]
